@@ -51,11 +51,24 @@ def _small(df: DataFrame, what: str) -> DataFrame:
 def feature_drift_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per accepted request and present expected feature: min(|v - mean| / (std + 1e-9) / 5, 1)."""
     req = parsed_requests(spark, base_dir).where(F.col("error_type").isNull())
-    long = req.select("request_id", "received_at", F.inline(F.array(*[
+    long = feature_values(req)
+    baseline = _small(read_table(spark, base_dir, "drift_baseline").select("feature", "mean", "std"), "drift_baseline")
+    return score_drift(long, baseline)
+
+
+def feature_values(requests: DataFrame) -> DataFrame:
+    """One row per request and present expected feature: request_id, received_at, feature, value."""
+    return requests.select("request_id", "received_at", F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in EXPECTED_FEATURES]))).where(
         F.col("value").isNotNull())
-    baseline = _small(read_table(spark, base_dir, "drift_baseline").select("feature", "mean", "std"), "drift_baseline")
-    scored = long.join(baseline, "feature", "left").withColumn(
+
+
+def score_drift(values: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Drift of each feature value from its baseline: min(|v - mean| / (std + 1e-9) / 5, 1), flagged above 0.7.
+
+    A feature without a baseline scores 0. ``baseline`` is the small per-feature table, already broadcast.
+    """
+    scored = values.join(baseline, "feature", "left").withColumn(
         "drift", F.when(F.col("mean").isNull(), F.lit(0.0)).otherwise(
             F.least(F.abs(F.col("value") - F.col("mean")) / (F.col("std") + F.lit(1e-9)) / F.lit(5.0), F.lit(1.0))))
     return scored.select("request_id", "feature", "value", "drift", (F.col("drift") > 0.7).alias("flagged"),

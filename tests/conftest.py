@@ -22,10 +22,8 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", "riskbeam-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="riskbeam-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskbeam-test-ckpt-"))
     yield session
     session.stop()
 
