@@ -202,12 +202,13 @@ class Preparation:
             [], "column_name string, value string, code double")
         return cls([f.name for f in fields], kinds, medians, codes.cache(), exclude)
 
-    def transform(self, df: DataFrame, key: str = KEY) -> DataFrame:
-        """Wide prepared table: the key, then the training list in order, all double."""
+    def transform(self, df: DataFrame, key: str = KEY, keep=()) -> DataFrame:
+        """Wide prepared table: the key, the ``keep`` columns as they are, then the training list in order,
+        all double."""
         present = set(df.columns)
         text_present = [c for c in self.columns if self.kinds[c] == "text" and c in present]
         encoded = encode_columns(df, self.codes, text_present, unseen=-1.0, null_value=-1.0) if text_present else df
-        exprs = [F.col(key)]
+        exprs = [F.col(key), *[F.col(c) for c in keep]]
         for c in self.columns:
             if c not in present:
                 exprs.append(F.lit(0.0 if self.kinds[c] == "numeric" else -1.0).alias(c))
