@@ -3,11 +3,11 @@
 A document's 64-bit fingerprint takes the majority of each bit over the hashes of its word shingles. Two
 documents are linked when their fingerprints differ in few bits; linked documents form groups.
 
-All distinct fingerprints are searched exactly. Every level of the tree has a vantage point and cuts the
-fingerprints by their Hamming distance to it. By the triangle inequality a pair within ``max_bits`` can only
-be parted by a cut if the nearer one lies less than ``max_bits`` below it, so just those fingerprints go to
-both sides. A leaf compares what it holds; depth follows from the number of fingerprints, so that leaves stay
-small, and the cuts follow from a count of distances over all fingerprints.
+All distinct fingerprints are searched exactly. Two of them that differ in at most k bits agree fully on one of
+k + 1 blocks of bits. So there is a vantage-point tree for each block: it parts fingerprints by the block's Hamming
+distance to vantage points, and by the triangle inequality a pair that agrees on the block is never parted. Each
+fingerprint thus goes to k + 1 leaves, whatever their number, and a leaf compares what it holds. The depth follows
+from the number of fingerprints, so that leaves stay small.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ HASH_SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 LEAF_ROWS = 2_000
-#: Share of a node's rows that its larger child holds when a random cut is taken at the median with 3 bits overlap.
-CHILD_SHARE = 0.645
+#: How many times fewer fingerprints share a leaf with one when a vantage point's distances part a 16-bit block.
+CHILDREN = 7
 
 
 def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -60,26 +60,15 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     return docs.select("doc_id", fingerprints(F.col("text").cast("binary")).alias("fingerprint"))
 
 
-def _distance(vantage: int) -> Column:
-    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(vantage)))
-
-
-def _cuts(distinct: DataFrame, depth: int, seed: int) -> list[tuple[int, int]]:
-    """(vantage point, median distance to it) per level. The driver gets at most 65 counts per level."""
-    draw = random.Random(seed)
-    vantages = [draw.getrandbits(64) - 2**63 for _ in range(depth)]
-    found = distinct.select(F.posexplode(F.array(*[_distance(v) for v in vantages])).alias("level", "d")).groupBy(
-        "level", "d").count().collect()
-    cuts = []
-    for level, vantage in enumerate(vantages):
-        counts = sorted((r["d"], r["count"]) for r in found if r["level"] == level)
-        half, seen = sum(n for _, n in counts) / 2, 0
-        for d, n in counts:
-            seen += n
-            if seen >= half:
-                break
-        cuts.append((vantage, d))
-    return cuts
+def _leaves(block: int, blocks: int, vantages: list[int]) -> Column:
+    """The leaf of a block's tree: the block's distances to all vantage points, written as one number."""
+    low, high = 64 * block // blocks, 64 * (block + 1) // blocks
+    mask = (1 << high) - (1 << low)
+    leaf = F.lit(block).cast("long")
+    for vantage in vantages:
+        differing = F.col("fingerprint").bitwiseXOR(F.lit(vantage)).bitwiseAND(F.lit(mask - (mask >> 63 << 64)))
+        leaf = leaf * 65 + F.bit_count(differing)
+    return F.struct(F.lit(block).alias("block"), leaf.alias("leaf"))
 
 
 def _leaf_links(fingerprints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -105,13 +94,11 @@ def fingerprint_groups(distinct: DataFrame, max_bits: int = MAX_BITS, leaf_rows:
                        seed: int = 11) -> DataFrame:
     """(node, root) for every fingerprint that has another one within ``max_bits``."""
     n = distinct.count()
-    depth = max(0, math.ceil(math.log(max(n, 1) / leaf_rows) / -math.log(CHILD_SHARE)))
-    leaves = distinct.select("fingerprint", F.lit(0).cast("long").alias("leaf"))
-    for vantage, median in _cuts(distinct, depth, seed) if depth else []:
-        d, inner, outer = _distance(vantage), F.col("leaf") * 2, F.col("leaf") * 2 + 1
-        sides = F.when(d > median, F.array(outer)).when(d > median - max_bits, F.array(inner, outer)).otherwise(
-            F.array(inner))
-        leaves = leaves.select("fingerprint", F.explode(sides).alias("leaf"))
+    depth = min(9, max(0, math.ceil(math.log(max(n, 1) / leaf_rows, CHILDREN))))
+    draw = random.Random(seed)
+    vantages = [draw.getrandbits(64) - 2**63 for _ in range(depth)]
+    leaves = distinct.select("fingerprint", F.explode(F.array(
+        *[_leaves(b, max_bits + 1, vantages) for b in range(max_bits + 1)])).alias("leaf"))
 
     def link(leaf: pd.DataFrame) -> pd.DataFrame:
         found = np.array(_leaf_links(leaf["fingerprint"].to_numpy().view(np.uint64), max_bits), np.uint64).reshape(-1, 2)
