@@ -29,17 +29,17 @@ LENGTH = 100
 GRAM = 32
 #: Bytes of a text that are anchored at a time, which bounds memory for very long texts.
 CHUNK_BYTES = 4_000_000
+#: Anchors whose strings are compared in one call, on average.
+GROUP_ANCHORS = 20_000
 ANCHOR = "id long, anchor int, before int, after int, gram long, context long"
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
     """A well-mixed hash of the GRAM bytes from each position on; GRAM is a power of two."""
-    h, width = text.astype(np.uint64) + np.uint64(1), 1
-    factor = np.uint64(0x9E3779B97F4A7C15)
+    h, width, factor = text.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
     while width < GRAM:
-        h = h[:-width] * factor + h[width:]
-        factor = factor * factor
-        width *= 2
+        h = h[:-width] * np.uint64(factor) + h[width:]
+        width, factor = 2 * width, factor * factor % 2**64
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return h ^ (h >> np.uint64(29))
 
@@ -65,23 +65,39 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 def _anchor_rows(batches):
     for batch in batches:
+        rows, held = [], 0
         for doc_id, text in zip(batch["id"], batch["text"]):
             at, first, last, grams = anchors(text)
-            contexts = [xxhash.xxh3_64_intdigest(text[a:b + LENGTH]) - 2**63 for a, b in zip(first, last)]
-            yield pd.DataFrame({"id": doc_id, "anchor": at, "before": at - first, "after": last + LENGTH - at,
-                                "gram": grams, "context": np.array(contexts, np.int64)})
+            contexts = [xxhash.xxh3_64_intdigest(text[a:b]) - 2**63 for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
+            rows.append((np.full(len(at), doc_id), at, at - first, last + LENGTH - at, grams, np.array(contexts, np.int64)))
+            held += len(at)
+            if held > 500_000:
+                yield _anchor_frame(rows)
+                rows, held = [], 0
+        if rows:
+            yield _anchor_frame(rows)
+
+
+def _anchor_frame(rows: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(["id", "anchor", "before", "after", "gram", "context"], map(np.concatenate, zip(*rows)))))
 
 
 def _repeats_in_group(group: pd.DataFrame) -> pd.DataFrame:
-    """(id, start, stop) of strings of a group that occur in an earlier member. Members have different contexts."""
+    """(id, start, stop) of strings that occur at an earlier anchor with the same gram. Contexts there differ."""
     group = group.sort_values(["id", "anchor"])
     seen, found = set(), []
     for doc_id, anchor, before, after, context in group[["id", "anchor", "before", "after", "text"]].itertuples(index=False):
+        run = None
         for k in range(before + after - LENGTH + 1):
-            string = (before - k, context[k:k + LENGTH])
-            if string in seen:
-                found.append((doc_id, anchor - before + k, anchor - before + k + LENGTH))
-            seen.add(string)
+            string = hash((before - k, context[k:k + LENGTH]))
+            if string not in seen:
+                seen.add(string)
+                run = None
+            elif run is None:
+                run = [doc_id, anchor - before + k, anchor - before + k + LENGTH]
+                found.append(run)
+            else:
+                run[2] += 1
     return pd.DataFrame(found, columns=["id", "start", "stop"])
 
 
@@ -94,11 +110,13 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     first = shared.groupBy(*same).agg(F.min(F.struct("id", "anchor")).alias("first"))
     whole = shared.join(first, same).where(F.struct("id", "anchor") > F.col("first")).select(
         "id", (F.col("anchor") - F.col("before")).alias("start"), (F.col("anchor") + F.col("after")).alias("stop"))
-    edges = first.withColumn("n", F.count(F.lit(1)).over(by_gram)).where("n > 1").select("gram", "before", "after", "first.*")
+    edges = first.withColumn("n", F.count(F.lit(1)).over(by_gram)).where("n > 1").select(
+        "gram", "before", "after", "first.*").checkpoint()
+    groups = edges.count() // GROUP_ANCHORS + 1
     at = F.col("anchor") - F.col("before") + 1
     edge_texts = edges.join(texts, "id").select("gram", "id", "anchor", "before", "after", F.substring(
         F.col("text"), at, F.col("before") + F.col("after")).alias("text"))
-    partly = edge_texts.groupBy("gram").applyInPandas(_repeats_in_group, "id long, start int, stop int")
+    partly = edge_texts.groupBy(F.pmod("gram", F.lit(groups))).applyInPandas(_repeats_in_group, "id long, start int, stop int")
     return whole.unionByName(partly)
 
 
