@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskbeam.llm.corpus import read_documents, words
 
@@ -64,7 +65,7 @@ def alignment_share(item: list[str], passage: list[str]) -> float:
     return best / len(item)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _alignment_shares(item: pd.Series, passage: pd.Series) -> pd.Series:
     return pd.Series([alignment_share(a, b) for a, b in zip(item, passage)], dtype="float64")
 
