@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,8 +29,11 @@ LENGTH = 100
 GRAM = 32
 #: Bytes of a text that are anchored at a time, which bounds memory for very long texts.
 CHUNK_BYTES = 4_000_000
+RUNS = "array<struct<start: int, stop: int>>"
 #: Anchors whose strings are compared in one call, on average.
 GROUP_ANCHORS = 20_000
+#: Positions up to which a table of them is broadcast to the texts, about 30 MB; beyond it both sides are shuffled.
+BROADCAST_POSITIONS = 300_000
 ANCHOR = "id long, anchor int, before int, after int, gram long, context long"
 
 
@@ -101,6 +104,24 @@ def _repeats_in_group(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["id", "start", "stop"])
 
 
+def _small(rows: DataFrame, positions: Column) -> DataFrame:
+    """``rows``, written to the checkpoint folder and marked for broadcast if they hold few positions in all."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if (rows.agg(F.sum(positions)).first()[0] or 0) <= BROADCAST_POSITIONS else rows
+
+
+def _merged(ranges: Column) -> Column:
+    """Sorted ranges with those that touch or overlap made one."""
+    def add(runs: Column, r: Column) -> Column:
+        last = F.get(runs, F.size(runs) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["stop"], r["stop"]).alias("stop"))
+        return F.when(F.size(runs) == 0, F.array(r)).when(
+            r["start"] <= last["stop"],
+            F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(F.concat(runs, F.array(r)))
+
+    return F.aggregate(F.sort_array(ranges), F.array().cast(RUNS), add)
+
+
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """(id, start, stop), overlapping, of all repeats in ``texts`` (id, text as binary), whose texts differ."""
     rows = texts.where(F.octet_length("text") >= LENGTH).mapInPandas(_anchor_rows, ANCHOR)
@@ -114,7 +135,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
         "gram", "before", "after", "first.*").checkpoint()
     groups = edges.count() // GROUP_ANCHORS + 1
     at = F.col("anchor") - F.col("before") + 1
-    edge_texts = edges.join(texts, "id").select("gram", "id", "anchor", "before", "after", F.substring(
+    edge_texts = texts.join(edges, "id").select("gram", "id", "anchor", "before", "after", F.substring(
         F.col("text"), at, F.col("before") + F.col("after")).alias("text"))
     partly = edge_texts.groupBy(F.pmod("gram", F.lit(groups))).applyInPandas(_repeats_in_group, "id long, start int, stop int")
     return whole.unionByName(partly)
@@ -127,32 +148,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    keyed = texts.withColumn("same", F.sha2("text", 256))
-    first = keyed.where("id is not null").groupBy("same").agg(F.min("id").alias("first_id")).checkpoint()
-    searched = texts.join(first.select(F.col("first_id").alias("id")), "id")
-    ranges = repeated_ranges(searched).groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("stop")))
-    copies = keyed.join(first, "same", "left").select("id", "text", (
-        (F.col("id") > F.col("first_id")) & (F.octet_length("text") >= LENGTH)).alias("copy"))
-    marked = copies.join(ranges, "id", "left").select("id", "text", F.when(F.col("copy"), whole).otherwise(
-        F.col("ranges")).alias("ranges"))
-
-    def cut(batches):
-        for batch in batches:
-            runs, kept = [], []
-            for text, ranges in zip(batch["text"], batch["ranges"]):
-                merged = []
-                for start, stop in sorted((r["start"], r["stop"]) for r in (ranges if ranges is not None else ())):
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], stop)
-                    else:
-                        merged.append([start, stop])
-                edges = [0, *(e for run in merged for e in run), len(text)]
-                runs.append([{"start": a, "stop": b} for a, b in merged])
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pd.DataFrame({"doc_id": batch["id"], "n_bytes": batch["text"].map(len), "removed": runs, "kept": kept})
-
-    return marked.mapInPandas(cut, "doc_id long, n_bytes long, removed array<struct<start: int, stop: int>>, kept binary")
+    keys = texts.where("id is not null").select("id", F.octet_length("text").alias("stop"), F.unhex(
+        F.sha2("text", 256)).alias("same")).where(F.col("stop") >= LENGTH).checkpoint()
+    first = keys.groupBy("same").agg(F.min("id").alias("first_id"))
+    copies = keys.join(first, "same").where("id > first_id").select("id", F.lit(0).alias("start"), "stop")
+    copies = _small(copies.distinct(), F.lit(1))
+    ranges = repeated_ranges(texts.where("id is not null").join(copies, "id", "left_anti")).unionByName(copies)
+    runs = ranges.groupBy("id").agg(_merged(F.collect_set(F.struct("start", "stop"))).alias("runs"))
+    marked = texts.join(_small(runs, F.size("runs")), "id", "left")
+
+    @F.pandas_udf("binary")
+    def without(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        kept = []
+        for text, removed in zip(texts, runs):
+            edges = [0, *(e for run in removed for e in (run["start"], run["stop"])), len(text)]
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        return pd.Series(kept, dtype=object)
+
+    removed = F.coalesce("runs", F.array().cast(RUNS))
+    return marked.select(F.col("id").alias("doc_id"), F.octet_length("text").cast("long").alias("n_bytes"),
+                         removed.alias("removed"), without("text", removed).alias("kept"))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
