@@ -17,6 +17,8 @@ from riskbeam.sources.tables import KEY, TIME
 
 _BUCKET = "_rb_bucket"
 SAMPLE_PER_BUCKET = 40
+#: Groups up to which their sizes are broadcast, so that a few large classes don't shuffle the table on their label.
+BROADCAST_GROUPS = 100_000
 
 
 def _partitions(df: DataFrame, requested: int | None) -> int:
@@ -122,6 +124,8 @@ def group_row_index(df: DataFrame, by, order_by, out: str = "rank_in_group",
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rb_size"))
     w = Window.orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("_rb_start", F.coalesce(F.sum("_rb_size").over(w), F.lit(0)))
+    if sizes.count() <= BROADCAST_GROUPS:
+        starts = F.broadcast(starts)
     joined = indexed.join(starts, on=by, how="inner")
     joined = joined.withColumn(out, F.col("_rb_global") - F.col("_rb_start"))
     if size:

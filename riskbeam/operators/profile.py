@@ -129,6 +129,7 @@ def density_histogram(df: DataFrame, value: str, bins: int, by=(), clip=None, n_
     minimum and maximum widen the range to [lo - 0.5, hi + 0.5]. Every bin appears, empty ones with 0.
     """
     v = F.col(value)
+    df = df.where(v.isNotNull())  # before clipping: greatest() and least() would turn NULL into a bound
     if clip is not None:
         v = F.least(F.greatest(v, F.lit(float(clip[0]))), F.lit(float(clip[1])))
     vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskbeam.operators import evaluation as ev
 from riskbeam.operators.ordering import equal_count_windows, row_index
-from riskbeam.sources.tables import KEY, LABEL, TIME, scored_rows, write_table
+from riskbeam.sources.tables import KEY, LABEL, TIME, scored_rows
 from riskbeam.session import output_dir
 
 # Shared SQL prelude: distinct transactions and labelled scores.
@@ -285,7 +285,3 @@ g AS (SELECT policy, count(*) FILTER (WHERE retrain) AS retrains, count(*) FILTE
 SELECT policy, retrains, retrains * 1.0 AS compute, below AS windows_below_floor, mean_recall, min_recall,
   stability, row_number() OVER (ORDER BY retrains * 1.0 / (mean_recall + 1e-9), pos) = 1 AS recommended FROM g
 """
-
-
-def write_scores_report(df: DataFrame, spark: SparkSession, job: str) -> str:
-    return write_table(df, output_dir(spark, job))

@@ -41,18 +41,21 @@ def served_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.join(requests, "request_id", "inner")
 
 
-def _small(df: DataFrame, what: str) -> DataFrame:
-    n = df.count()
-    if n > SMALL_TABLE_ROWS:
-        raise ValueError(f"{what} has {n} rows, above {SMALL_TABLE_ROWS}")
-    return F.broadcast(df)
+def _small(df: DataFrame) -> DataFrame:
+    """A lookup table, marked for broadcast if it is small; a larger one joins by shuffle."""
+    return F.broadcast(df) if df.count() <= SMALL_TABLE_ROWS else df
 
 
 def feature_drift_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per accepted request and present expected feature: min(|v - mean| / (std + 1e-9) / 5, 1)."""
+    """Drift of every feature value in accepted requests from its training baseline."""
+    return timed_drift_scores(spark, base_dir).drop("received_at")
+
+
+def timed_drift_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """With the time of the request, per accepted request and present expected feature: min(|v - mean| / (std + 1e-9) / 5, 1)."""
     req = parsed_requests(spark, base_dir).where(F.col("error_type").isNull())
     long = feature_values(req)
-    baseline = _small(read_table(spark, base_dir, "drift_baseline").select("feature", "mean", "std"), "drift_baseline")
+    baseline = _small(read_table(spark, base_dir, "drift_baseline").select("feature", "mean", "std"))
     return score_drift(long, baseline)
 
 
@@ -210,7 +213,10 @@ def instance_liveness(spark: SparkSession, base_dir: str, step: int = STEP_RATES
 
 def _rules(spark: SparkSession, base_dir: str, names) -> list:
     rules = read_table(spark, base_dir, "alert_rules").where(F.col("alert").isin(list(names)))
-    return _small(rules, "alert_rules").collect()
+    found = rules.limit(SMALL_TABLE_ROWS + 1).collect()
+    if len(found) > SMALL_TABLE_ROWS:
+        raise ValueError(f"alert rules are read by the driver; more than {SMALL_TABLE_ROWS} are not supported")
+    return found
 
 
 def _evaluate(series: DataFrame, rule) -> DataFrame:
@@ -279,7 +285,7 @@ def gauge_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     missing = parsed_requests(spark, base_dir).where(F.col("error_type").isNull()).select(
         "request_id", F.col("received_at").alias("ts"), F.lit("missing_rate").alias("gauge"),
         F.col("missing_rate").alias("value"))
-    drift = feature_drift_scores(spark, base_dir).select(
+    drift = timed_drift_scores(spark, base_dir).select(
         "request_id", F.col("received_at").alias("ts"), F.concat(F.lit("drift_"), F.col("feature")).alias("gauge"),
         F.col("drift").alias("value"))
     return quality.unionByName(missing).unionByName(drift)
