@@ -10,7 +10,8 @@ id, or further up in the same one. Comparing all strings at once would move the
 3. Anchors are grouped by their hash. Where contexts are equal, all but the first are repeats as a whole. That
    settles the inside of repeated passages without moving text.
 4. Only anchors whose hash has several contexts, at the edges of passages, bring their texts together, and
-   their strings are compared one by one.
+   their strings are compared one by one. Strings of a hash with very many contexts are spread by their own
+   hashes, so no task holds all occurrences of a frequent passage.
 """
 
 from __future__ import annotations
@@ -20,10 +21,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from riskbeam.llm.corpus import read_documents
-from riskbeam.session import checkpoint_dir
+from riskbeam.session import checkpoint_dir, output_dir
 
 LENGTH = 100
 GRAM = 32
@@ -32,6 +32,8 @@ CHUNK_BYTES = 4_000_000
 RUNS = "array<struct<start: int, stop: int>>"
 #: Anchors whose strings are compared in one call, on average.
 GROUP_ANCHORS = 20_000
+#: Contexts of one gram beyond which its strings are compared by their hashes, spread over all tasks.
+FREQUENT_CONTEXTS = 1_000
 #: Positions up to which a table of them is broadcast to the texts, about 30 MB; beyond it both sides are shuffled.
 BROADCAST_POSITIONS = 300_000
 ANCHOR = "id long, anchor int, before int, after int, gram long, context long"
@@ -122,23 +124,48 @@ def _merged(ranges: Column) -> Column:
     return F.aggregate(F.sort_array(ranges), F.array().cast(RUNS), add)
 
 
+def _edge_strings(batches):
+    """(string, id, start): the hash of every string around an anchor, with its place relative to the anchor."""
+    for batch in batches:
+        rows = []
+        for doc_id, anchor, before, context in batch[["id", "anchor", "before", "text"]].itertuples(index=False):
+            rows += [(xxhash.xxh3_64_intdigest(context[k:k + LENGTH], seed=before - k) - 2**63, doc_id, anchor - before + k)
+                     for k in range(len(context) - LENGTH + 1)]
+        yield pd.DataFrame(rows, columns=["string", "id", "start"])
+
+
+def _repeats_of_frequent(edges: DataFrame) -> DataFrame:
+    """What ``_repeats_in_group`` finds, without bringing the anchors of a gram together."""
+    strings = edges.mapInPandas(_edge_strings, "string long, id long, start int")
+    first = strings.groupBy("string").agg(F.min(F.struct("id", "start")).alias("first"))
+    return strings.join(first, "string").where(F.struct("id", "start") > F.col("first")).select(
+        "id", "start", (F.col("start") + LENGTH).alias("stop"))
+
+
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """(id, start, stop), overlapping, of all repeats in ``texts`` (id, text as binary), whose texts differ."""
-    rows = texts.where(F.octet_length("text") >= LENGTH).mapInPandas(_anchor_rows, ANCHOR)
-    by_gram = Window.partitionBy("gram")
-    shared = rows.withColumn("n", F.count(F.lit(1)).over(by_gram)).where("n > 1").drop("n").checkpoint()
+    spark, folder = texts.sparkSession, output_dir(texts.sparkSession, "repeated_passages")
+    texts.where(F.octet_length("text") >= LENGTH).mapInPandas(_anchor_rows, ANCHOR).write.parquet(f"{folder}/anchors")
+    rows = spark.read.parquet(f"{folder}/anchors")
+    # Counting and joining, unlike a window, lets a gram that much of the corpus shares be spread over tasks.
+    repeated = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    rows.join(repeated.hint("merge"), "gram", "left_semi").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
     same = ["gram", "context", "before", "after"]
     first = shared.groupBy(*same).agg(F.min(F.struct("id", "anchor")).alias("first"))
     whole = shared.join(first, same).where(F.struct("id", "anchor") > F.col("first")).select(
         "id", (F.col("anchor") - F.col("before")).alias("start"), (F.col("anchor") + F.col("after")).alias("stop"))
-    edges = first.withColumn("n", F.count(F.lit(1)).over(by_gram)).where("n > 1").select(
-        "gram", "before", "after", "first.*").checkpoint()
-    groups = edges.count() // GROUP_ANCHORS + 1
+    contexts = first.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
+    edges = first.join(contexts, "gram").select("gram", "before", "after", "contexts", "first.*")
     at = F.col("anchor") - F.col("before") + 1
-    edge_texts = texts.join(edges, "id").select("gram", "id", "anchor", "before", "after", F.substring(
-        F.col("text"), at, F.col("before") + F.col("after")).alias("text"))
-    partly = edge_texts.groupBy(F.pmod("gram", F.lit(groups))).applyInPandas(_repeats_in_group, "id long, start int, stop int")
-    return whole.unionByName(partly)
+    texts.join(edges, "id").select("gram", "id", "anchor", "before", "after", "contexts", F.substring(
+        F.col("text"), at, F.col("before") + F.col("after")).alias("text")).write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
+    groups = edges.count() // GROUP_ANCHORS + 1
+    partly = edges.where(F.col("contexts") <= FREQUENT_CONTEXTS).groupBy(F.pmod("gram", F.lit(groups))).applyInPandas(
+        _repeats_in_group, "id long, start int, stop int")
+    frequent = _repeats_of_frequent(edges.where(F.col("contexts") > FREQUENT_CONTEXTS))
+    return whole.unionByName(partly).unionByName(frequent)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
