@@ -15,6 +15,7 @@ from riskbeam.functions.columns import keyed_hash
 from riskbeam.operators import evaluation as ev
 from riskbeam.operators import profile
 from riskbeam.operators import trees
+from riskbeam.operators.ordering import row_index
 from riskbeam.session import output_dir
 from riskbeam.sources.tables import KEY, LABEL, table_path, transactions, write_table
 
@@ -129,41 +130,39 @@ FROM t WHERE t.rank <= 12
 """
 
 
-def permutation_importance(spark: SparkSession, base_dir: str, model: str = EXPLAINED_MODEL, repeats: int = 2,
-                           seed: int = 42) -> DataFrame:
-    """Mean AUC loss of a saved ensemble when one feature's values are shuffled across transactions.
+def permuted_aucs(rows: DataFrame, ens: trees.Ensemble, repeats: int = 2, seed: int = 42) -> DataFrame:
+    """(feature, repeat, auc) with each feature's values shuffled across all rows; feature '' is without a shuffle.
 
-    A shuffle is a keyed permutation: rows are numbered by one keyed hash and receive the feature value of
-    the row with the same number under another hash, so every row is scored (no sampling) and each
-    permutation is a pair of distributed row indexes and one join.
+    For each repeat the rows are put in a random order once, and every row borrows from its successor there. All
+    features are then scored in one pass, each on its own copy of the rows.
     """
-    from riskbeam.operators.ordering import row_index
+    folder, names = output_dir(rows.sparkSession, "permutation_importance"), ens.features
+    spark = rows.sparkSession
+    for repeat in range(repeats):
+        order = keyed_hash(f"permutation_{repeat}", seed, F.col(KEY))
+        row_index(rows.select(KEY, LABEL, *names, order.alias("_order")), ["_order", KEY], out="_pos", total="_n").write.parquet(
+            f"{folder}/rows/repeat={repeat}")
+    ordered = spark.read.parquet(f"{folder}/rows")
+    donors = ordered.select("repeat", F.pmod(F.col("_pos") + 1, "_n").alias("_pos"), F.struct(*names).alias("_donor"))
+    copies = ordered.join(donors, ["repeat", "_pos"]).withColumn("feature", F.explode(F.array(*map(F.lit, ["", *names]))))
+    shuffled = copies.select("feature", "repeat", LABEL, *[
+        F.when(F.col("feature") == f, F.col("_donor")[f]).otherwise(F.col(f)).alias(f) for f in names])
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(f"_rb_margin_{ens.name}")))
+    trees.with_margins(shuffled, {ens.name: ens}).select("feature", "repeat", LABEL, probability.alias("score")).write.parquet(
+        f"{folder}/scores")
+    return ev.roc_auc(spark.read.parquet(f"{folder}/scores"), by=["feature", "repeat"])
+
 
+def permutation_importance(spark: SparkSession, base_dir: str, model: str = EXPLAINED_MODEL, repeats: int = 2,
+                           seed: int = 42) -> DataFrame:
+    """Mean AUC loss of a saved ensemble when one feature's values are shuffled across all transactions."""
     ensembles = _ensembles(spark, base_dir, [model])
-    ens = ensembles[model]
-    rows = _model_rows(spark, base_dir, ensembles).cache()
-    base_auc = ev.roc_auc(trees.scores(rows, ensembles, KEY).join(rows.select(KEY, LABEL), KEY)
-                          .withColumnRenamed("probability", "score")).first()["auc"]
-    results = []
-    for feature in ens.features:
-        for rep in range(repeats):
-            salt = f"perm_{feature}_{rep}"
-            target = row_index(rows.withColumn("_h", keyed_hash(salt + "_a", seed, F.col(KEY))), ["_h", KEY],
-                               out="_pos").drop("_h")
-            donor = row_index(rows.select(KEY, F.col(feature).alias("_donated"))
-                              .withColumn("_h", keyed_hash(salt + "_b", seed, F.col(KEY))), ["_h", KEY], out="_pos")
-            shuffled = target.join(donor.select("_pos", "_donated"), "_pos").drop("_pos", feature) \
-                .withColumnRenamed("_donated", feature)
-            scored = trees.scores(shuffled, ensembles, KEY).join(shuffled.select(KEY, LABEL), KEY)
-            auc = ev.roc_auc(scored.withColumnRenamed("probability", "score")).select(
-                F.lit(feature).alias("feature"), F.lit(rep).alias("repeat"), "auc")
-            results.append(auc)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.groupBy("feature").agg(
-        F.lit(base_auc).alias("base_auc"), F.avg("auc").alias("permuted_auc"),
-        (F.lit(base_auc) - F.avg("auc")).alias("importance"), F.stddev_samp("auc").alias("auc_std"))
+    aucs = permuted_aucs(_model_rows(spark, base_dir, ensembles), ensembles[model], repeats, seed)
+    by_feature = aucs.groupBy("feature").agg(F.avg("auc").alias("permuted_auc"), F.stddev_samp("auc").alias("auc_std"))
+    whole = Window.partitionBy()  # one row per feature
+    base = F.max(F.when(F.col("feature") == "", F.col("permuted_auc"))).over(whole)
+    return by_feature.withColumn("base_auc", base).where("feature != ''").select(
+        "feature", "base_auc", "permuted_auc", (F.col("base_auc") - F.col("permuted_auc")).alias("importance"), "auc_std")
 
 
 def _attr_rows(spark: SparkSession, base_dir: str, model: str = EXPLAINED_MODEL):

@@ -105,3 +105,13 @@ def test_summaries_are_consistent(spark, sf0001):
     assert 0 < len(top) <= 10 and [r["rank"] for r in top] == list(range(1, len(top) + 1))
     hist = plans.attribution_histogram(spark, sf0001).groupBy("feature").agg(F.sum("rows").alias("n")).collect()
     assert len(hist) == 5 and all(r["n"] == n for r in hist)
+
+
+def test_shuffling_hurts_only_what_ranks_the_rows(spark):
+    rows = [(i, i // 2 % 2, float(i // 2 % 2), float(i % 2)) for i in range(400)]
+    table = spark.createDataFrame(rows, "TransactionID long, isFraud int, x0 double, x1 double")
+    got = {(r["feature"], r["repeat"]): r["auc"] for r in plans.permuted_aucs(table, _fixed_tree()).collect()}
+    assert len(got) == 6
+    for repeat in (0, 1):
+        assert got["", repeat] == got["x1", repeat] == 1.0
+        assert 0.35 < got["x0", repeat] < 0.7
