@@ -150,6 +150,32 @@ def business_cost(counts: DataFrame, fn_cost: int = 500, fp_cost: int = 10) -> D
     ).withColumn("cost", F.col("fn_cost_total") + F.col("fp_cost_total"))
 
 
+def cheapest_threshold(scored: DataFrame, by=(), fn_cost: int = 500, fp_cost: int = 10, usual: float = 0.5,
+                       label: str = "isFraud", score: str = "score") -> DataFrame:
+    """The score from which to flag rows at the least cost per group, and the saving over the ``usual`` threshold.
+
+    Every distinct score is tried, and flagging nothing (a NULL threshold). Of equal costs the one with fewer
+    flagged rows wins. Costs are compared up to a constant of the group, so one pass over the counts by score is
+    enough: missed positives below the threshold cost, and negatives below it save their false alarm.
+    """
+    below = running_sums(score_counts(scored, by, label, score), by, score, ["pos", "neg"])
+
+    def cut(missed, cleared, threshold):
+        return F.struct((missed * fn_cost - cleared * fp_cost).alias("relative"), (-missed - cleared).alias("flagged"),
+                        missed.alias("missed"), cleared.alias("cleared"), threshold.alias("threshold"))
+
+    totals = below.groupBy(*by).agg(
+        F.min(cut(F.col("cum_pos") - F.col("pos"), F.col("cum_neg") - F.col("neg"), F.col(score))).alias("_cut"),
+        F.sum("pos").alias("_P"), F.sum("neg").alias("_N"),
+        F.sum(F.when(F.col(score) < usual, F.col("pos") * fn_cost).otherwise(F.col("neg") * fp_cost)).alias("cost_at_half"))
+    best = totals.withColumn("_cut", F.least("_cut", cut(F.col("_P"), F.col("_N"), F.lit(None).cast("double"))))
+    counts = best.select(*by, "_cut.threshold", F.col("_cut.missed").alias("fn"),
+                         (F.col("_N") - F.col("_cut.cleared")).alias("fp"), "cost_at_half")
+    cost = F.col("fn") * fn_cost + F.col("fp") * fp_cost
+    return counts.select(*by, "threshold", "fn", "fp", cost.alias("cost"), "cost_at_half",
+                         (F.col("cost_at_half") - cost).alias("saving"))
+
+
 def gate(metrics: DataFrame, metric: str = "auc", minimum: float = 0.85, out: str = "passed") -> DataFrame:
     """Release gate: passes when metric >= minimum; a NULL metric fails."""
     return metrics.withColumn(out, F.coalesce(F.col(metric) >= F.lit(minimum), F.lit(False)))

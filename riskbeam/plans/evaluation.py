@@ -7,13 +7,18 @@ named after the tables; the tests run them against these jobs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbeam.operators import evaluation as ev
 from riskbeam.operators.ordering import equal_count_windows, row_index
+from riskbeam.sources.metrics import log_metrics, read_metrics
 from riskbeam.sources.tables import KEY, LABEL, TIME, scored_rows
-from riskbeam.session import output_dir
+from riskbeam.session import lasting_dir, output_dir
+
+PERIOD_SECONDS = 30 * 24 * 3600
 
 # Shared SQL prelude: distinct transactions and labelled scores.
 SCORED_SQL = """
@@ -33,14 +38,6 @@ auc AS (SELECT {by}, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
         FROM cum GROUP BY {by})"""
 
 
-def metrics_log(run_metrics: DataFrame, path: str, run_id: str, metrics=("auc", "recall", "f1"),
-                by=("model",)) -> None:
-    """Appends one row per (group, metric) to a run-keyed metrics log, partitioned by run."""
-    long = run_metrics.select(*by, *metrics).unpivot(list(by), list(metrics), "metric", "value")
-    (long.withColumn("value", F.col("value").cast("double")).withColumn("run_id", F.lit(run_id))
-     .write.mode("append").partitionBy("run_id").parquet(path))
-
-
 def evaluate_registered_models(spark: SparkSession, base_dir: str, threshold: float = 0.5,
                                minimum_auc: float = 0.85, log_path: str | None = None) -> DataFrame:
     """Confusion counts, precision, recall, F1, exact AUC and the release gate for every stored model."""
@@ -49,8 +46,8 @@ def evaluate_registered_models(spark: SparkSession, base_dir: str, threshold: fl
     auc = ev.roc_auc(scored, ["model"])
     result = ev.gate(metrics.join(auc, "model", "left"), "auc", minimum_auc).select(
         "model", "rows", "tn", "fp", "fn", "tp", "precision", "recall", "f1", "auc", "passed")
-    run_dir = output_dir(spark, "evaluate_registered_models")
-    metrics_log(result, log_path or f"{run_dir}/metrics_log", run_id=run_dir.rsplit("/", 1)[-1])
+    log_metrics(result.withColumn("run_id", F.lit(uuid.uuid4().hex)),
+                log_path or lasting_dir(spark, "metrics_log", base_dir))
     return result
 
 
@@ -148,6 +145,54 @@ SELECT model, fn, fp, fn * 500 AS fn_cost_total, fp * 10 AS fp_cost_total, fn *
 """
 
 
+def cheapest_threshold(spark: SparkSession, base_dir: str, fn_cost: int = 500, fp_cost: int = 10) -> DataFrame:
+    """The decision threshold at which each model's errors cost least, and what it saves over 0.5."""
+    return ev.cheapest_threshold(scored_rows(spark, base_dir), ["model"], fn_cost, fp_cost)
+
+
+CHEAPEST_THRESHOLD_SQL = SCORED_SQL + """,
+k AS (SELECT DISTINCT model, score AS threshold FROM s UNION ALL SELECT DISTINCT model, NULL FROM s),
+c AS (SELECT k.model, threshold, count(*) FILTER (WHERE isFraud = 1 AND NOT coalesce(score >= threshold, false)) AS fn,
+        count(*) FILTER (WHERE isFraud = 0 AND coalesce(score >= threshold, false)) AS fp,
+        count(*) FILTER (WHERE coalesce(score >= threshold, false)) AS flagged
+      FROM k JOIN s USING (model) GROUP BY k.model, threshold),
+h AS (SELECT model, count(*) FILTER (WHERE isFraud = 1 AND score < 0.5) * 500
+        + count(*) FILTER (WHERE isFraud = 0 AND score >= 0.5) * 10 AS cost_at_half FROM s GROUP BY model)
+SELECT model, threshold, fn, fp, fn * 500 + fp * 10 AS cost, cost_at_half, cost_at_half - (fn * 500 + fp * 10) AS saving
+FROM c JOIN h USING (model)
+QUALIFY row_number() OVER (PARTITION BY model ORDER BY fn * 500 + fp * 10, flagged) = 1
+"""
+
+
+def evaluation_history(spark: SparkSession, base_dir: str, threshold: float = 0.5,
+                       log_path: str | None = None) -> DataFrame:
+    """AUC, recall and F1 of every model in each 30-day period, with the change since the model's previous one.
+
+    Each period is a run of its own in the metrics log that all calls share; the result is read from that log.
+    """
+    period = F.floor(F.col(TIME) / PERIOD_SECONDS)
+    scored = ev.with_prediction(scored_rows(spark, base_dir, [TIME]), threshold=threshold)
+    scored = scored.withColumn("run_id", period).where("run_id is not null")
+    by, log = ["run_id", "model"], log_path or lasting_dir(spark, "evaluation_history", base_dir)
+    log_metrics(ev.binary_metrics(ev.confusion(scored, by)).join(ev.roc_auc(scored, by), by), log)
+    earlier = F.lag("value").over(Window.partitionBy("model", "metric").orderBy("run_id"))
+    return read_metrics(spark, log).withColumn("run_id", F.col("run_id").cast("bigint")).withColumn(
+        "change", F.col("value") - earlier)
+
+
+EVALUATION_HISTORY_SQL = SCORED_SQL.replace("tx.TransactionDT,", "tx.TransactionDT // 2592000 AS run_id,") + "," + \
+    _AUC_SQL.format(by="run_id, model", src="s") + """,
+c AS (SELECT run_id, model, count(*) FILTER (WHERE isFraud = 0 AND score >= 0.5) AS fp,
+        count(*) FILTER (WHERE isFraud = 1 AND score < 0.5) AS fn,
+        count(*) FILTER (WHERE isFraud = 1 AND score >= 0.5) AS tp FROM s GROUP BY run_id, model),
+m AS (SELECT run_id, model, unnest(['auc', 'recall', 'f1']) AS metric,
+        unnest([auc, CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END,
+                CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END]) AS value
+      FROM c JOIN auc USING (run_id, model))
+SELECT run_id, model, metric, value, value - lag(value) OVER (PARTITION BY model, metric ORDER BY run_id) AS change FROM m
+"""
+
+
 def metrics_by_product(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
     """Exact AUC and threshold metrics per model and product line."""
     by = ["model", "ProductCD"]

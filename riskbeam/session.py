@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -53,5 +54,13 @@ def output_dir(spark: SparkSession, job: str) -> str:
     The root is ``spark.riskbeam.output.dir`` when set, otherwise a folder beside the checkpoints.
     Each run gets its own folder, so a run never overwrites or removes another run's files.
     """
-    root = spark.conf.get(OUTPUT_CONF, None) or os.path.join(checkpoint_dir(spark), "outputs")
-    return os.path.join(root, job, uuid.uuid4().hex[:12])
+    return os.path.join(_output_root(spark), job, uuid.uuid4().hex[:12])
+
+
+def lasting_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder that all runs over the same tables share, for logs that outlast a run."""
+    return os.path.join(_output_root(spark), name, hashlib.sha256(tables_dir.encode()).hexdigest()[:12])
+
+
+def _output_root(spark: SparkSession) -> str:
+    return spark.conf.get(OUTPUT_CONF, None) or os.path.join(checkpoint_dir(spark), "outputs")

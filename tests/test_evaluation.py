@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskbeam.operators import evaluation as ev
 from riskbeam.operators.drift import retrain_policies
 from riskbeam.plans import evaluation as plans
+from riskbeam.sources.metrics import log_metrics, read_metrics
 from tests.conftest import assert_same
 
 TABLES = ["card_txn", "txn_scores"]
@@ -18,6 +19,8 @@ CASES = [
     ("roc_curve_points", plans.ROC_CURVE_POINTS_SQL),
     ("pr_curve_points", plans.PR_CURVE_POINTS_SQL),
     ("business_cost_by_model", plans.BUSINESS_COST_BY_MODEL_SQL),
+    ("cheapest_threshold", plans.CHEAPEST_THRESHOLD_SQL),
+    ("evaluation_history", plans.EVALUATION_HISTORY_SQL),
     ("metrics_by_product", plans.METRICS_BY_PRODUCT_SQL),
     ("best_model_by_auc", plans.BEST_MODEL_BY_AUC_SQL),
     ("window_metrics", plans.WINDOW_METRICS_SQL),
@@ -74,3 +77,23 @@ def test_auc_survives_repartitioning(spark, sf001):
     a = {r["model"]: r["auc"] for r in ev.roc_auc(scored, ["model"]).collect()}
     b = {r["model"]: r["auc"] for r in ev.roc_auc(scored.repartition(13), ["model"], ).collect()}
     assert a == pytest.approx(b)
+
+
+def test_cheapest_threshold_example(spark):
+    df = spark.createDataFrame([("a", 0, 0.2), ("a", 1, 0.4), ("a", 1, 0.9), ("b", 0, 0.3), ("b", 0, 0.9)],
+                               "model string, isFraud int, score double")
+    got = {r["model"]: tuple(r)[1:] for r in ev.cheapest_threshold(df, ["model"]).collect()}
+    assert got == {"a": (0.4, 0, 0, 0, 500, 500), "b": (None, 0, 0, 0, 10, 10)}
+
+
+def test_repeated_run_replaces_its_metrics(spark, tmp_path):
+    log = str(tmp_path / "log")
+    for run, model, auc in [(1, "a", 0.5), (2, "a", 0.6), (1, "b", 0.7)]:
+        row = spark.createDataFrame([(run, model, auc)], "run_id long, model string, auc double")
+        log_metrics(row, log, ["auc"])
+    assert sorted(tuple(r) for r in read_metrics(spark, log).collect()) == [("1", "b", "auc", 0.7), ("2", "a", "auc", 0.6)]
+
+
+def test_history_is_stable_when_repeated(spark, sf0001):
+    first = plans.evaluation_history(spark, sf0001).collect()
+    assert first and sorted(first, key=str) == sorted(plans.evaluation_history(spark, sf0001).collect(), key=str)
