@@ -7,21 +7,23 @@ and alert rules from the ``alert_rules`` table are evaluated over those series t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskbeam.functions.columns import numeric_columns
 from riskbeam.operators import monitor
 from riskbeam.operators.ordering import row_index
 from riskbeam.operators.trees import load_ensembles
 from riskbeam.session import output_dir
-from riskbeam.sources.requests import EXPECTED_FEATURES, parse_requests
-from riskbeam.sources.tables import read_table, table_path, write_table
+from riskbeam.sources.requests import EXPECTED_FEATURES, NUMBER, parse_requests
+from riskbeam.sources.tables import KEY, LABEL, TIME, read_table, table_path, transactions, write_table
 
 SERVING_MODEL = "gbt_v2"
 STEP_RATES = 15
 STEP_GAUGES = 10
 # Largest rule or baseline table broadcast to a join; both are a handful of rows by nature.
 SMALL_TABLE_ROWS = 10_000
+DRIFT_LIMIT = 0.7
 
 
 def model_features(spark: SparkSession, base_dir: str, model: str = SERVING_MODEL) -> list[str]:
@@ -72,12 +74,49 @@ def score_drift(values: DataFrame, baseline: DataFrame) -> DataFrame:
     A feature without a baseline scores 0. ``baseline`` is the small per-feature table, already broadcast.
     """
     scored = values.join(baseline, "feature", "left").withColumn(
-        "drift", F.when(F.col("mean").isNull(), F.lit(0.0)).otherwise(
-            F.least(F.abs(F.col("value") - F.col("mean")) / (F.col("std") + F.lit(1e-9)) / F.lit(5.0), F.lit(1.0))))
-    return scored.select("request_id", "feature", "value", "drift", (F.col("drift") > 0.7).alias("flagged"),
+        "drift", F.when(F.col("mean").isNull(), F.lit(0.0)).otherwise(_drift()))
+    return scored.select("request_id", "feature", "value", "drift", (F.col("drift") > DRIFT_LIMIT).alias("flagged"),
                          "received_at")
 
 
+def _drift() -> Column:
+    """Distance of ``value`` from the baseline's ``mean`` in units of five ``std``, 1 at most."""
+    return F.least(F.abs(F.col("value") - F.col("mean")) / (F.col("std") + F.lit(1e-9)) / F.lit(5.0), F.lit(1.0))
+
+
+def fit_baseline(tx: DataFrame) -> DataFrame:
+    """(feature, training_values, mean, std) of every numeric column but key, label and time."""
+    names = numeric_columns(tx, exclude=(KEY, LABEL, TIME))
+    # One row per partition and column leaves the map side, however many transactions there are.
+    cells = tx.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in names])))
+    return cells.groupBy("feature").agg(F.count("value").alias("training_values"), F.avg("value").alias("mean"),
+                                        F.stddev_samp("value").alias("std"))
+
+
+def served_numbers(requests: DataFrame) -> DataFrame:
+    """(feature, value) for every JSON number among the features of requests with a valid ``body``."""
+    features = F.expr("cast(variant_get(parse_json(body), '$.features') as map<string, variant>)")
+    cells = requests.select(F.explode(features).alias("feature", "_value"))
+    return cells.where(F.expr("schema_of_variant(_value)").rlike(NUMBER)).select(
+        "feature", F.expr("cast(_value as double)").alias("value"))
+
+
+def refit_drift_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A new drift baseline fitted on the transactions, and how many served values it would flag.
+
+    The baseline is written in the form of ``drift_baseline``.
+    """
+    run_dir = output_dir(spark, "refit_drift_baseline")
+    fitted = spark.read.parquet(write_table(fit_baseline(transactions(spark, base_dir)), f"{run_dir}/fitted"))
+    write_table(fitted.select("feature", "mean", "std", F.current_date().cast("string").alias("fitted_on")),
+                f"{run_dir}/drift_baseline")
+    accepted = parsed_requests(spark, base_dir).where(F.col("error_type").isNull())
+    served = served_numbers(accepted).join(_small(fitted), "feature").groupBy("feature").agg(
+        F.count("value").alias("served_values"), F.count_if(_drift() > DRIFT_LIMIT).alias("flagged_values"))
+    return fitted.join(served, "feature", "left").fillna(0, ["served_values", "flagged_values"])
+
+
 def rolling_quality(spark: SparkSession, base_dir: str, size: int = 100, min_rows: int = 10,
                     block: int = 100_000) -> DataFrame:
     """Recall, FPR and precision over the last ``size`` labelled requests, after each from the 10th.
@@ -265,14 +304,13 @@ def status_bands(spark: SparkSession, base_dir: str, step: int = STEP_RATES) ->
     """Green, yellow or red for each tick of the p95 latency and the carried-forward rolling recall."""
     p95 = _serving_series(spark, base_dir, "latency", step).where(F.col("value").isNotNull())
     latency = p95.select(F.lit("latency_p95").alias("series"), "tick_us", "value",
-                         monitor.band_colour(F.col("value"), [(None, "green"), (0.5, "yellow"), (1.0, "red")])
-                         .alias("colour"))
+                         monitor.band_colour(F.col("value"), BANDS["latency_p95"]).alias("colour"))
     recall_updates = rolling_quality(spark, base_dir).select(
         F.lit("recall").alias("gauge"), F.col("received_at").alias("ts"), "request_id", F.col("recall").alias("value"))
     sampled = monitor.carry_forward(recall_updates, step, order=("ts", "request_id"))
     recall = sampled.where(F.col("value").isNotNull()).select(
         F.lit("recall").alias("series"), "tick_us", "value",
-        monitor.band_colour(F.col("value"), [(None, "red"), (0.75, "yellow"), (0.85, "green")]).alias("colour"))
+        monitor.band_colour(F.col("value"), BANDS["recall"]).alias("colour"))
     return latency.unionByName(recall).select("series", monitor.to_ts(F.col("tick_us")).alias("tick"), "value",
                                               "colour")
 
@@ -303,6 +341,41 @@ def gauge_samples(spark: SparkSession, base_dir: str, step: int = STEP_GAUGES) -
         "gauge", monitor.to_ts(F.col("tick_us")).alias("tick"), "value")
 
 
+#: Where the colours of a monitored value start; all drift gauges share one scale.
+BANDS = {
+    "recall": [(None, "red"), (0.75, "yellow"), (0.85, "green")],
+    "fpr": [(None, "green"), (0.15, "yellow"), (0.25, "red")],
+    "latency_p95": [(None, "green"), (0.5, "yellow"), (1.0, "red")],
+    "drift": [(None, "green"), (0.5, "yellow"), (0.7, "red")],
+    "missing_rate": [(None, "green"), (0.1, "yellow"), (0.2, "red")],
+}
+
+
+def coloured_ticks(series: DataFrame, step: int) -> DataFrame:
+    """(series, tick_us, value, colour, step) of ticks with a value, for the series that have bands."""
+    scale = F.regexp_replace("series", "^drift_.*", "drift")
+    colour = F.coalesce(*[F.when(scale == name, monitor.band_colour(F.col("value"), steps)) for name, steps in BANDS.items()])
+    return series.where("value is not null").select(
+        "series", "tick_us", "value", colour.alias("colour"), F.lit(step).alias("step")).where("colour is not null")
+
+
+def seconds_by_colour(ticks: DataFrame) -> DataFrame:
+    """Seconds that each series was green, yellow and red, per UTC day."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("tick_us") / 86_400_000_000).cast("int"))
+    return ticks.groupBy(day.alias("day"), "series").agg(*[
+        F.sum(F.when(F.col("colour") == c, F.col("step")).otherwise(0)).alias(f"{c}_seconds")
+        for c in ("green", "yellow", "red")])
+
+
+def daily_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each monitored series was green, yellow and red on each day; the coloured ticks are written."""
+    gauges = _gauge_samples(spark, base_dir, STEP_GAUGES).withColumnRenamed("gauge", "series")
+    ticks = coloured_ticks(gauges, STEP_GAUGES).unionByName(
+        coloured_ticks(_serving_series(spark, base_dir, "latency", STEP_RATES), STEP_RATES))
+    return seconds_by_colour(spark.read.parquet(
+        write_table(ticks, f"{output_dir(spark, 'daily_status_report')}/ticks")))
+
+
 QUALITY_METRICS = {"rolling_recall": "recall", "rolling_precision": "precision", "rolling_fpr": "fpr",
                    "missing_rate": "missing_rate"}
 

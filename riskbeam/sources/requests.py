@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 # The four inputs whose absence the service tracks (the missing-input rate and drift use these).
 EXPECTED_FEATURES = ("TransactionAmt", "card1", "card2", "addr1")
 
-_NUMBER = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+#: Variant types that are JSON numbers.
+NUMBER = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
 def _path(feature: str) -> str:
@@ -58,7 +59,7 @@ def parse_requests(df: DataFrame, model_features, body: str = "body", expected=E
     for f in model_features:
         v = _feature_variant(f)
         t = F.expr(f"schema_of_variant(variant_get(_rb_body, '{_path(f)}'))")
-        bad_value = bad_value | (v.isNotNull() & (t != "VOID") & ~t.rlike(_NUMBER))
+        bad_value = bad_value | (v.isNotNull() & (t != "VOID") & ~t.rlike(NUMBER))
     error = (
         F.when(F.col("_rb_body").isNull() | ~is_object, F.lit("internal_error"))
         .when(feats_empty, F.lit("empty_payload"))
@@ -68,7 +69,7 @@ def parse_requests(df: DataFrame, model_features, body: str = "body", expected=E
     values = {}
     for f in names:
         t = F.expr(f"schema_of_variant(variant_get(_rb_body, '{_path(f)}'))")
-        values[f] = F.when(t.rlike(_NUMBER), F.expr(f"try_variant_get(_rb_body, '{_path(f)}', 'double')"))
+        values[f] = F.when(t.rlike(NUMBER), F.expr(f"try_variant_get(_rb_body, '{_path(f)}', 'double')"))
     missing = sum((F.when(values[f].isNull() & ~_is_non_number(f), 1).otherwise(0) for f in expected), F.lit(0))
     out = parsed.select(
         *df.columns,
@@ -85,4 +86,4 @@ def _is_non_number(feature: str) -> Column:
     """True when the feature holds a non-null value that is not a number (present, so not missing)."""
     t = F.expr(f"schema_of_variant(variant_get(_rb_body, '{_path(feature)}'))")
     v = _feature_variant(feature)
-    return v.isNotNull() & (t != "VOID") & ~t.rlike(_NUMBER)
+    return v.isNotNull() & (t != "VOID") & ~t.rlike(NUMBER)

@@ -90,3 +90,41 @@ def test_served_jobs_run(spark, sf001):
     assert total == joined.count()
     q = plans.latency_quantiles(spark, sf001)
     assert q.where("seconds < 0 OR seconds > 2.5").count() == 0
+
+
+def test_baseline_and_served_numbers(spark):
+    tx = spark.createDataFrame([(1, 0, 5, 10.0), (2, 1, 6, 14.0), (3, 0, 7, None)],
+                               "TransactionID long, isFraud int, TransactionDT long, C1 double")
+    assert [tuple(r) for r in plans.fit_baseline(tx).collect()] == [("C1", 2, 12.0, pytest.approx(8 ** 0.5))]
+    # Bodies made up for the test: numbers, a null, text and a name in another case.
+    bodies = [('{"features": {"C1": 3, "c1": 4.5, "D1": null, "\u00c9": 1e2}}',), ('{"features": {"C1": 7}}',)]
+    got = sorted(tuple(r) for r in plans.served_numbers(spark.createDataFrame(bodies, "body string")).collect())
+    assert got == [("C1", 3.0), ("C1", 7.0), ("c1", 4.5), ("\u00c9", 100.0)]
+
+
+def test_refitted_baseline_counts_like_the_drift_scores(spark, sf0001):
+    rows = {r["feature"]: r for r in plans.refit_drift_baseline(spark, sf0001).collect()}
+    served = {r["feature"]: r["count"] for r in plans.feature_drift_scores(spark, sf0001).groupBy("feature").count().collect()}
+    assert len(rows) > 60 and {f: rows[f]["served_values"] for f in served} == served
+    assert all(0 <= r["flagged_values"] <= r["served_values"] for r in rows.values())
+
+
+def test_seconds_by_colour(spark):
+    day = 86_400_000_000
+    series = spark.createDataFrame(
+        [("recall", day - 10_000_000, 0.75), ("recall", day, 0.85), ("recall", day + 10_000_000, 0.1),
+         ("recall", day + 20_000_000, None), ("drift_card1", day, 0.7), ("precision", day, 0.5)],
+        "series string, tick_us long, value double")
+    got = sorted(tuple(r) for r in plans.seconds_by_colour(plans.coloured_ticks(series, 10)).collect())
+    assert got == [(dt.date(1970, 1, 1), "recall", 0, 10, 0), (dt.date(1970, 1, 2), "drift_card1", 0, 0, 10),
+                   (dt.date(1970, 1, 2), "recall", 10, 0, 10)]
+
+
+def test_daily_report_agrees_with_gauges(spark, sf0001):
+    total = F.sum(F.col("green_seconds") + F.col("yellow_seconds") + F.col("red_seconds"))
+    report = plans.daily_status_report(spark, sf0001).cache()
+    assert report.groupBy("day", "series").agg(total.alias("s")).where("s > 86400").count() == 0
+    got = {r["series"]: r["s"] for r in report.groupBy("series").agg(total.alias("s")).collect()}
+    ticks = plans.gauge_samples(spark, sf0001).where("gauge != 'precision' and value is not null")
+    want = {r["gauge"]: 10 * r["count"] for r in ticks.groupBy("gauge").count().collect()}
+    assert got.pop("latency_p95") > 0 and got == want
