@@ -9,7 +9,7 @@ from riskbeam.operators import models
 from riskbeam.operators.prepare import Preparation
 from riskbeam.plans import scoring
 from riskbeam.plans.preparation import temporal_halves
-from riskbeam.sources.tables import KEY, LABEL, TIME
+from riskbeam.sources.tables import KEY, LABEL, TIME, write_table
 
 
 def _by_id(scores):
@@ -18,7 +18,7 @@ def _by_id(scores):
 
 def test_saved_model_scores_any_batch_alike(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setitem(models.BOOSTED_PRESETS, "small", (4, 3, 0.3))
-    halves = temporal_halves(spark, sf0001).cache()
+    halves = spark.read.parquet(write_table(temporal_halves(spark, sf0001), str(tmp_path / "halves")))
     train, fitted = halves.where("is_training"), []
     fit = models.fit
     monkeypatch.setattr(models, "fit", lambda *a: fitted.append(fit(*a)) or fitted[-1])
@@ -31,4 +31,13 @@ def test_saved_model_scores_any_batch_alike(spark, sf0001, tmp_path, monkeypatch
     assert got == pytest.approx(_by_id(models.score(fitted[0], before, keep=(KEY,))))
     turned = batch.select(*reversed(batch.columns), F.lit("x").alias("unknown_column")).where(F.col(KEY) % 3 == 0)
     assert _by_id(scoring.score_batch(turned, path)) == pytest.approx({k: p for k, p in got.items() if k % 3 == 0})
-    assert len(_by_id(scoring.score_batch(batch.drop("card4", "C1"), path))) == len(got)
+
+
+def test_missing_columns_take_defaults(spark, tmp_path):
+    train = spark.createDataFrame([(1, 0, 2.0, "a", 0), (2, 1, 4.0, "b", 1)],
+                                  f"{KEY} long, {LABEL} int, C1 double, card4 string, row_idx long")
+    Preparation.fit(train, order="row_idx", exclude=(KEY, LABEL, "row_idx")).save(str(tmp_path / "saved"))
+    prep = Preparation.load(spark, str(tmp_path / "saved"))
+    assert [tuple(r) for r in prep.transform(train.select(KEY).where(f"{KEY} = 1")).collect()] == [(1, 0.0, -1.0)]
+    odd = spark.createDataFrame([(3, "b", None), (4, "z", 9.0)], f"{KEY} long, card4 string, C1 double")
+    assert sorted(tuple(r) for r in prep.transform(odd).collect()) == [(3, 3.0, 1.0), (4, 9.0, -1.0)]
