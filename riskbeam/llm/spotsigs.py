@@ -2,6 +2,14 @@
 
 Common words sit in running prose, seldom in menus or tables, so the chains that they anchor stand for what a
 document says. A fingerprint is the set of a text's chains; two texts are as alike as their sets (Jaccard).
+
+``near_texts`` finds all pairs of a corpus that are at least so alike, without comparing every text with every other:
+
+1. Sets are parted by their number of signatures so that alike sets lie in the same part or in neighbouring ones.
+2. Signatures are ordered from rare to common. Alike sets share one among the first few of both, so only sets that
+   meet there are compared. A set that is rich in signatures of its own meets none.
+3. Sizes, the places of the shared signature and 128 parity bits rule out most of these pairs; the sets of the
+   others are compared in full.
 """
 
 from __future__ import annotations
@@ -12,6 +20,7 @@ from pyspark.sql.window import Window
 
 from riskbeam.llm.corpus import read_documents, text_bytes, words
 from riskbeam.operators.ordering import key_buckets
+from riskbeam.session import output_dir
 
 #: Articles, prepositions and auxiliaries of English, French, German and Spanish.
 ANCHORS = ["the", "a", "an", "of", "to", "in", "is", "was", "are", "be", "and", "for", "that", "with",
@@ -20,6 +29,10 @@ ANCHORS = ["the", "a", "an", "of", "to", "in", "is", "was", "are", "be", "and",
            "el", "los", "las", "una", "de", "en", "y", "es", "por", "con"]
 CHAIN_WORDS = 2
 BLOCK_BYTES = 16_000_000
+#: Likeness from which two texts count as near.
+NEAR = 0.8
+#: Keeps rounding from ruling out a pair that is exactly at the limit.
+SLACK = 1e-6
 
 
 def signatures(word_array: str, chain_words: int = CHAIN_WORDS) -> Column:
@@ -48,6 +61,90 @@ def likeness(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
+def _size_part(size: Column, least: float) -> Column:
+    """Number of the part for sets of this size; sizes whose ratio is ``least`` or more are at most one part apart.
+
+    Parts grow by a ninth at least, which keeps them few when ``least`` is close to 1.
+    """
+    bounds = [1]
+    while bounds[-1] < 2**30 * least:
+        bounds.append(int(bounds[-1] / min(least, 0.9) * (1 + SLACK)) + 1)
+    return F.size(F.filter(F.lit(bounds), lambda bound: bound <= size))
+
+
+def _parity(signature_set: str, half: int) -> Column:
+    """64 bits, each telling whether an odd number of signatures fall on it. Two sets differ in no fewer signatures."""
+    def flip(bits: Column, s: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(F.lit(63))))
+
+    own = F.filter(signature_set, lambda s: s.bitwiseAND(F.lit(64)) == 64 * half)
+    return F.aggregate(own, F.lit(0).cast("long"), flip)
+
+
+def _first_signatures(sets: DataFrame, least: float) -> DataFrame:
+    """(set, size, signature, place): what a set must share with any alike one, by its place from rare to common.
+
+    Signatures that no other set has are counted in the places but left out.
+    """
+    every = sets.select("set", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    common = every.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = every.join(common, "signature").groupBy("set", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "signature"))).alias("common"))
+    own = F.col("size") - F.size("common")
+    first = (F.floor(F.col("size") * (1 - least) + SLACK) + 1 - own).cast("int")
+    return ordered.where(first > 0).select("set", "size", own.alias("own"), F.posexplode(
+        F.slice("common", F.lit(1), first))).select("set", "size", "col.signature", (F.col("own") + F.col("pos")).alias("place"))
+
+
+def near_texts(docs: DataFrame, least: float = NEAR) -> tuple[DataFrame, DataFrame]:
+    """All near pairs in ``docs`` (doc_id, signatures), as links between distinct sets and the members of each set.
+
+    Links are (set, other, likeness) with a likeness from ``least`` (above 0) to below 1, each pair once. Members are
+    (doc_id, set), each once; those of one set are alike by 1. ``set`` is the 64-bit hash of the signatures.
+    """
+    spark, folder = docs.sparkSession, output_dir(docs.sparkSession, "near_texts")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    members = written(docs.select("doc_id", F.xxhash64("signatures").alias("set"), "signatures"), "members")
+    sets = written(members.select("set", "signatures").dropDuplicates(["set"]), "sets")
+    first = written(_first_signatures(sets, least), "first")
+    bits = sets.join(first.select("set").distinct(), "set", "left_semi").select(
+        "set", _parity("signatures", 0).alias("low"), _parity("signatures", 1).alias("high"))
+    first = first.join(bits, "set").withColumn("part", _size_part(F.col("size"), least))
+    guests = first.withColumn("part", F.explode(F.array("part", F.col("part") + 1))).withColumn(
+        "guest", F.col("part") != _size_part(F.col("size"), least))
+    a, b = first.alias("a"), guests.alias("b")
+    sizes = F.col("a.size") + F.col("b.size")
+    differing = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("low", "high"))
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    pairs = a.join(b, (F.col("a.part") == F.col("b.part")) & (F.col("a.signature") == F.col("b.signature"))
+                   & (F.col("b.guest") | (F.col("a.set") < F.col("b.set")))
+                   & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * least - SLACK)
+                   & (rest >= sizes * (least / (1 + least)) - SLACK)
+                   & (differing <= sizes * ((1 - least) / (1 + least)) + SLACK))
+    pairs = pairs.select(F.col("a.set").alias("set"), F.col("b.set").alias("other")).distinct()
+    others = sets.select(F.col("set").alias("other"), F.col("signatures").alias("other_signatures"))
+    links = pairs.join(sets, "set").join(others, "other").select(
+        "set", "other", likeness(F.col("signatures"), F.col("other_signatures")).alias("likeness"))
+    return written(links.where(F.col("likeness") >= least), "links"), members.select("doc_id", "set").distinct()
+
+
+def nearest(links: DataFrame, members: DataFrame) -> DataFrame:
+    """(set, n_near, nearest) of each set whose documents have near ones: how many others, and the highest likeness."""
+    sizes = members.groupBy("set").agg(F.count(F.lit(1)).alias("n"))
+
+    def seen_from(end: str, far: str) -> DataFrame:
+        return links.select(F.col(end).alias("at"), F.col(far).alias("set"), "likeness").join(sizes, "set").groupBy(
+            F.col("at").alias("set")).agg(F.sum("n").alias("n_near"), F.max("likeness").alias("nearest"))
+
+    equal = sizes.where("n > 1").select("set", (F.col("n") - 1).alias("n_near"), F.lit(1.0).alias("nearest"))
+    return equal.unionByName(seen_from("set", "other")).unionByName(seen_from("other", "set")).groupBy("set").agg(
+        F.sum("n_near").alias("n_near"), F.max("nearest").alias("nearest"))
+
+
 def with_next(docs: DataFrame, columns: list[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Adds ``next_<column>`` from the document with the next doc_id; the last one's next is the first.
 
@@ -77,10 +174,12 @@ def _written(signature_set: Column) -> Column:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document, how alike it is to the next one, and to itself after an edit.
 
-    The edit puts the beginning of the next document in place of the last quarter.
+    The edit puts the beginning of the next document in place of the last quarter. ``n_near`` counts the other
+    documents of the whole corpus that are near, and ``nearest`` is the highest likeness among them, null without any.
     """
     docs = read_documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("words", words(F.col("text"))).select("doc_id", "text", signatures("words").alias("signatures"))
+    near = nearest(*near_texts(docs.select("doc_id", "signatures")))
     pairs = with_next(docs, ["text", "signatures"])
     n_chars = F.length("text")
     cut = F.floor(n_chars / 4).cast("int")
@@ -90,6 +189,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "signatures", "near_next",
                          words(F.col("edited")).alias("edited_words"))
     pairs = pairs.withColumn("edited_signatures", signatures("edited_words"))
+    pairs = pairs.withColumn("set", F.xxhash64("signatures")).join(near, "set", "left")
     return pairs.select("doc_id", "n_chars", "edited_sha256", _written(F.col("signatures")).alias("fingerprint"),
                         _written(F.col("edited_signatures")).alias("edited_fingerprint"),
-                        likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"), "near_next")
+                        likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"), "near_next",
+                        F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "nearest")
