@@ -88,8 +88,11 @@ def _anchor_frame(rows: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
 
 
 def _repeats_in_group(group: pd.DataFrame) -> pd.DataFrame:
-    """(id, start, stop) of strings that occur at an earlier anchor with the same gram. Contexts there differ."""
-    group = group.sort_values(["id", "anchor"])
+    """(id, start, stop) of strings that occur at an earlier anchor with the same gram. Contexts there differ.
+
+    A row that comes twice in the corpus brings its anchors twice; they are one place, not a repeat.
+    """
+    group = group.drop_duplicates(["id", "anchor", "before", "after"]).sort_values(["id", "anchor"])
     seen, found = set(), []
     for doc_id, anchor, before, after, context in group[["id", "anchor", "before", "after", "text"]].itertuples(index=False):
         run = None
