@@ -4,11 +4,16 @@ Windows of two neighbouring word shingles run over every text, each overlapping
 MinHash value per band, and a text is compared with a notice when any value of its windows is one of the notice's.
 The bands are many enough that even a notice of one single shingle is found with a chance of 99.6%, and longer
 ones practically always. Then the notice's exact shingles are looked up in the text, and only notices that are
-really there are reported.
+really there are reported. Licenses quote each other, so one is left out where another explains all that it matched
+and more.
+
+Whole license texts lie in ``license_texts``, named by SPDX identifier.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +26,24 @@ CONTAINMENT = 0.8
 #: Band values of all notices up to which they are looked up in each text's array; beyond it, by a join.
 LOOKUP_VALUES = 20_000
 
+#: Windows of a long notice that are looked for, evenly spaced; a text that holds most of it holds most of them.
+NOTICE_WINDOWS = 16
+TEXTS = Path(__file__).parent / "license_texts"
+
+GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as "
+              "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+              "version")
 #: Notices as projects print them, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    ("GPL-2.0", GNU_HEADER.format("program", "General Public", "2")),
+    ("GPL-3.0", GNU_HEADER.format("program", "General Public", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("program", "Affero General Public", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("library", "Lesser General Public", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("library", "Lesser General Public", "3")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
@@ -46,13 +59,14 @@ def _shingles(word_array: Column) -> Column:
         *[F.get(word_array, i + k) for k in range(SHINGLE_WORDS)]))
 
 
-def _bands(shingles: str) -> Column:
-    """MinHash values of all windows of two shingles, for every band. XOR with a mask permutes the hashes."""
+def _bands(shingles: str, step: Column | None = None) -> Column:
+    """MinHash values of all windows of two shingles, or one in ``step``, for every band. XOR with a mask permutes them."""
     def minima(mask: int) -> Column:
         def least(h: Column, i: Column) -> Column:
             following = F.coalesce(F.get(F.col(shingles), i + 1), h)
             return F.least(h.bitwiseXOR(F.lit(mask)), following.bitwiseXOR(F.lit(mask)))
-        return F.transform(shingles, least)
+        values = F.transform(shingles, least)
+        return values if step is None else F.filter(values, lambda _, i: i % step == 0)
 
     return F.array_distinct(F.flatten(F.array(*[minima((0x9E3779B97F4A7C15 * (b + 1)) % 2**63) for b in range(BANDS)])))
 
@@ -61,12 +75,15 @@ def find_licenses(docs: DataFrame, notices: DataFrame, containment: float = CONT
     """(doc_id, license, containment, word_pos): each license that a document names, and where.
 
     ``notices`` has ``license`` and ``text``. ``containment`` is the share of the notice's five-word shingles that
-    the text holds. Texts and notices under five words hold no shingle and match nothing. Repeated
+    the text holds. A license whose matches are all part of another's, which has more, is not reported: the notice of
+    one GPL version is nearly that of the next. Texts and notices under five words hold no shingle and match nothing. Repeated
     rows give one result.
     """
-    known = notices.where("text is not null").select("license", _shingles(words(F.col("text"))).alias("notice")).where(
-        F.size("notice") > 0).distinct()
-    values = known.select("license", "notice", F.explode(_bands("notice")).alias("band")).checkpoint()
+    # Written, as a filter on the shingles would otherwise split the text anew for each of them.
+    known = notices.where("text is not null").select("license", words(F.col("text")).alias("words")).checkpoint()
+    known = known.select("license", _shingles(F.col("words")).alias("notice")).where(F.size("notice") > 0).distinct()
+    values = known.select("license", "notice", F.explode(_bands(
+        "notice", F.ceil(F.size("notice") / NOTICE_WINDOWS))).alias("band")).checkpoint()
     texts = docs.select("doc_id", words(F.col("text")).alias("words")).select(
         "doc_id", _shingles(F.col("words")).alias("shingles"))
     bands = _bands("shingles")
@@ -76,13 +93,24 @@ def find_licenses(docs: DataFrame, notices: DataFrame, containment: float = CONT
     hits = texts.select("doc_id", "shingles", F.explode(bands).alias("band")).join(values, "band")
     shared = F.array_intersect("notice", "shingles")
     checked = hits.select("doc_id", "license", (F.size(shared) / F.size(F.array_distinct("notice"))).alias("containment"),
-                          (F.array_position("shingles", F.get(shared, 0)) - 1).alias("word_pos"))
-    return checked.where(F.col("containment") >= containment).groupBy("doc_id", "license").agg(
-        F.max("containment").alias("containment"), F.min("word_pos").alias("word_pos"))
+                          (F.array_position("shingles", F.get(shared, 0)) - 1).alias("word_pos"), shared.alias("shared"))
+    found = checked.where(F.col("containment") >= containment).groupBy("doc_id", "license").agg(
+        F.max("containment").alias("containment"), F.min("word_pos").alias("word_pos"),
+        F.array_distinct(F.flatten(F.collect_set("shared"))).alias("shared"))
+    found = found.groupBy("doc_id").agg(F.collect_list(F.struct("license", "containment", "word_pos", "shared")).alias("all"))
+
+    def explained(one: Column) -> Column:
+        return F.exists("all", lambda other: (F.size(other["shared"]) > F.size(one["shared"])) & (
+            F.size(F.array_except(one["shared"], other["shared"])) == 0))
+
+    return found.select("doc_id", F.explode(F.filter("all", lambda one: ~explained(one))).alias("l")).select(
+        "doc_id", "l.license", "l.containment", "l.word_pos")
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(NOTICES, "license string, text string")
+    """(license, text): short notices and whole license texts."""
+    texts = [(file.stem, file.read_text(encoding="utf-8")) for file in sorted(TEXTS.glob("*.txt"))]
+    return spark.createDataFrame(NOTICES + texts, "license string, text string")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
