@@ -26,7 +26,7 @@ PATTERNS = {
 }
 NOVEL = "novel"
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 SENSITIVE = re.compile(r"(?ai)key|auth|bearer|credential|passw|pwd|secret|token|private|signature")
 CONTEXT_CHARS = 40
 SURROUNDING_CHARS = 2_000
