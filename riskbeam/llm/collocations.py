@@ -8,11 +8,13 @@ it starts with, so its count is exact, and no phrase is counted that can't reach
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,16 +67,16 @@ def _filter_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"slot": (at >> np.uint64(6)).astype(np.int64), "bits": bits, "is_new": is_new})
 
 
-def phrase_filters(reached: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(all, new): bit filters of fixed size over phrases of (lang, phrase, words, is_new)."""
+def phrase_filters(reached: DataFrame) -> list[bytes]:
+    """Bit filters over all and over the new phrases of (lang, phrase, words, is_new), compressed: few phrases, few bytes."""
     marked = reached.select("lang", "phrase", "words", "is_new").mapInPandas(_filter_bits, "slot long, bits long, is_new boolean")
     rows = marked.groupBy("slot", "is_new").agg(F.bit_or("bits").alias("bits")).toPandas()
-    both = []
+    packed = []
     for chosen in (rows, rows[rows["is_new"]]):
         bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
         np.bitwise_or.at(bits, chosen["slot"].to_numpy(np.int64), chosen["bits"].to_numpy(np.int64).view(np.uint64))
-        both.append(bits)
-    return both[0], both[1]
+        packed.append(zlib.compress(bits.tobytes(), 1))
+    return packed
 
 
 def _blocks(texts) -> Iterator[bytes]:
@@ -125,13 +127,10 @@ def count_block(data: bytes, lang: str, count_words: bool, reached: np.ndarray,
     return rows
 
 
-def scan_shard(shard: DataFrame, count_words: bool, reached: DataFrame | None, longest: int = LONGEST) -> DataFrame:
+def scan_shard(shard: DataFrame, count_words: bool, filters: Broadcast, longest: int = LONGEST) -> DataFrame:
     """(lang, phrase, words, n) over a shard of (lang, text); phrases that filters let pass by chance may be among them."""
-    empty = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    filters = shard.sparkSession.sparkContext.broadcast((empty, empty) if reached is None else phrase_filters(reached))
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, new = filters.value
+        known, new = (np.frombuffer(zlib.decompress(bits), np.uint64) for bits in filters.value)
         for batch in batches:
             for lang, group in batch.groupby("lang"):
                 for block in _blocks(group["text"]):
@@ -156,7 +155,8 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST, sha
         reached = totals.where("reached is not null and words > 0").withColumn("is_new", F.col("reached") >= step - shards)
         if step >= shards and reached.where(F.col("is_new") & (F.col("words") < longest)).isEmpty():
             return totals.where(F.col("n") >= least).select("lang", "phrase", "words", "n")
-        found = scan_shard(texts.where(F.col("shard") == step % shards).drop("shard"), step < shards, reached if step else None, longest)
+        filters = spark.sparkContext.broadcast(phrase_filters(reached))
+        found = scan_shard(texts.where(F.col("shard") == step % shards).drop("shard"), step < shards, filters, longest)
         counted = found.where("words < 2").withColumn("start", F.lit(0))
         if step:
             # A longer phrase starts in the scan after the later of its two parts has reached the least count.
@@ -171,6 +171,7 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST, sha
         now = both.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"), F.min("start").alias("start"), F.min("reached").alias("reached"))
         now = now.withColumn("reached", F.coalesce("reached", F.when(F.col("n") >= least, step)))
         totals = spark.read.parquet(write_table(now.where((F.col("n") >= least) | (F.col("start") + shards - 1 > step)), f"{folder}/totals/{step}"))
+        filters.destroy()
         step += 1
 
 

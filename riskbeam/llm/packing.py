@@ -54,8 +54,9 @@ def text_encoder(vocabulary: str) -> Callable[[str], bytes]:
         if len(known) > KNOWN_WORDS:
             known.clear()
         words = text.replace("\n", " ").split(" ")
-        for word in set(words) - known.keys():
-            known[word] = encode_word(word)
+        for word in words:
+            if word not in known:
+                known[word] = encode_word(word)
         return b"".join([known[word] for word in words])
 
     return encode
