@@ -184,8 +184,13 @@ def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
                                         by=["model_version"], sum_name="sum")
 
 
+def _written(df: DataFrame, job: str) -> DataFrame:
+    """Written and read back, for what is used more than once; a log that grows meanwhile doesn't change it."""
+    return df.sparkSession.read.parquet(write_table(df, f"{output_dir(df.sparkSession, job)}/rows"))
+
+
 def _rate_series(spark: SparkSession, base_dir: str, step: int) -> DataFrame:
-    log = served_log(spark, base_dir).cache()
+    log = _written(served_log(spark, base_dir).select("received_at", "status", "prediction_label", "error_type"), "served_log")
     requests = monitor.sliding_counts(log, "received_at", F.lit("requests"), 60, step).withColumn("w", F.lit(60))
     preds = monitor.sliding_counts(log.where(F.col("status") == 200), "received_at",
                                    F.concat(F.lit("predictions_"), F.col("prediction_label")), 60, step) \
@@ -307,7 +312,8 @@ def status_bands(spark: SparkSession, base_dir: str, step: int = STEP_RATES) ->
                          monitor.band_colour(F.col("value"), BANDS["latency_p95"]).alias("colour"))
     recall_updates = rolling_quality(spark, base_dir).select(
         F.lit("recall").alias("gauge"), F.col("received_at").alias("ts"), "request_id", F.col("recall").alias("value"))
-    sampled = monitor.carry_forward(recall_updates, step, order=("ts", "request_id"))
+    last = parsed_requests(spark, base_dir).where("error_type is null").agg(F.max(monitor.first_tick(F.col("received_at"), step))).first()[0]
+    sampled = monitor.carry_forward(recall_updates, step, order=("ts", "request_id"), last_us=F.lit(last).cast("long"))
     recall = sampled.where(F.col("value").isNotNull()).select(
         F.lit("recall").alias("series"), "tick_us", "value",
         monitor.band_colour(F.col("value"), BANDS["recall"]).alias("colour"))
@@ -330,7 +336,7 @@ def gauge_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _gauge_samples(spark: SparkSession, base_dir: str, step: int) -> DataFrame:
-    updates = gauge_updates(spark, base_dir).cache()
+    updates = _written(gauge_updates(spark, base_dir), "gauge_updates")
     last = updates.agg(F.max(monitor.first_tick(F.col("ts"), step))).first()[0]
     return monitor.carry_forward(updates, step, order=("ts", "request_id"), last_us=F.lit(last))
 
@@ -351,12 +357,16 @@ BANDS = {
 }
 
 
+def series_colour() -> Column:
+    """The colour of ``value`` by the bands of ``series``, null for series without."""
+    scale = F.regexp_replace("series", "^drift_.*", "drift")
+    return F.coalesce(*[F.when(scale == name, monitor.band_colour(F.col("value"), steps)) for name, steps in BANDS.items()])
+
+
 def coloured_ticks(series: DataFrame, step: int) -> DataFrame:
     """(series, tick_us, value, colour, step) of ticks with a value, for the series that have bands."""
-    scale = F.regexp_replace("series", "^drift_.*", "drift")
-    colour = F.coalesce(*[F.when(scale == name, monitor.band_colour(F.col("value"), steps)) for name, steps in BANDS.items()])
     return series.where("value is not null").select(
-        "series", "tick_us", "value", colour.alias("colour"), F.lit(step).alias("step")).where("colour is not null")
+        "series", "tick_us", "value", series_colour().alias("colour"), F.lit(step).alias("step")).where("colour is not null")
 
 
 def seconds_by_colour(ticks: DataFrame) -> DataFrame:
@@ -385,7 +395,7 @@ def quality_alert_states(spark: SparkSession, base_dir: str,
                                 "feature_drift")) -> DataFrame:
     """Recall, precision, false-positive, missing-value and drift rules over sampled gauges, tick by tick."""
     rule_rows = _rules(spark, base_dir, rules)
-    samples = _gauge_samples(spark, base_dir, STEP_GAUGES).cache()
+    samples = _written(_gauge_samples(spark, base_dir, STEP_GAUGES), "gauge_samples")
     states = []
     for r in rule_rows:
         step = int(r["tick_seconds"])

@@ -64,3 +64,9 @@ def lasting_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
 
 def _output_root(spark: SparkSession) -> str:
     return spark.conf.get(OUTPUT_CONF, None) or os.path.join(checkpoint_dir(spark), "outputs")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whichever store the path names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)

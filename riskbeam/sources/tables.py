@@ -17,6 +17,8 @@ from riskbeam.functions.columns import nan_to_null
 KEY = "TransactionID"
 LABEL = "isFraud"
 TIME = "TransactionDT"
+#: Partition column of tables that a stream fills, one folder for each batch; it is no part of the data.
+BATCH = "received_batch"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -27,7 +29,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     """Reads one table. CSV input has a header; the usual missing-value tokens become NULL."""
     path = table_path(base_dir, name) if fmt == "parquet" else os.path.join(base_dir, name)
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        return spark.read.parquet(path).drop(BATCH)
     if fmt == "csv":
         reader = spark.read.option("header", True)
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
