@@ -53,12 +53,8 @@ def score_counts(scored: DataFrame, by=(), label: str = "isFraud", score: str =
 def _ranked(scored: DataFrame, by, label: str, score: str) -> DataFrame:
     counts = score_counts(scored, by, label, score).withColumn("one", F.lit(1).cast("long"))
     ranked = running_sums(counts, by, score, ["pos", "neg", "one"])
-    totals = Window.partitionBy(*by)
-    return (
-        ranked.withColumn("P", F.sum("pos").over(totals))
-        .withColumn("N", F.sum("neg").over(totals))
-        .withColumn("D", F.sum("one").over(totals))
-    )
+    totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum("one").alias("D"))
+    return ranked.join(totals, list(by)) if by else ranked.withColumns({c: F.lit(v) for c, v in totals.first().asDict().items()})
 
 
 def roc_auc(scored: DataFrame, by=(), label: str = "isFraud", score: str = "score") -> DataFrame:

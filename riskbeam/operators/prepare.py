@@ -13,9 +13,11 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskbeam.functions.columns import is_numeric, is_text
+from riskbeam.functions.columns import is_numeric, is_text, keyed_hash
+from riskbeam.operators.ordering import running_sums
 from riskbeam.operators.profile import null_profile, sparse_columns
-from riskbeam.sources.tables import KEY, LABEL
+from riskbeam.session import output_dir
+from riskbeam.sources.tables import KEY, LABEL, write_table
 
 # A dictionary with at most this many entries per column is broadcast to the join.
 BROADCAST_ENTRIES = 200_000
@@ -28,30 +30,40 @@ def drop_sparse(df: DataFrame, max_null: float = 0.9, keep=(KEY, LABEL)) -> tupl
     return df.select(*[c for c in df.columns if c in kept]), prof
 
 
+def _cells(df: DataFrame, cols, kind: str) -> DataFrame:
+    """(place, value) of every non-null cell; ``place`` is the column's position in ``cols``."""
+    return df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).cast(kind).alias("value"))
+                                        for i, c in enumerate(cols)]))).where("value is not null")
+
+
 def fit_medians(df: DataFrame, cols, exact: bool = True, accuracy: int = 10000) -> dict:
-    """Median of each column's non-null values in one aggregation.
+    """Median of each column's non-null values; an even count averages the middle two.
 
-    Exact medians average the two middle values of an even count. They hold each column's distinct
-    values in the aggregation buffer; ``exact=False`` uses a quantile sketch with rank error 1/accuracy
-    of the count instead, for very large tables.
+    Exact medians come from value counts and their running sums, so no task holds a column's values.
+    ``exact=False`` uses a quantile sketch with rank error 1/accuracy of the count instead.
     """
     if not cols:
         return {}
-    if exact:
-        aggs = [F.median(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(cols)]
-    else:
-        aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"_m{i}")
-                for i, c in enumerate(cols)]
-    row = df.agg(*aggs).first()
-    return {c: row[f"_m{i}"] for i, c in enumerate(cols)}
+    if not exact:
+        row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
+        return {c: row[f"_m{i}"] for i, c in enumerate(cols)}
+    path = write_table(_cells(df, cols, "double").groupBy("place", "value").agg(F.count("value").alias("n")),
+                       f"{output_dir(df.sparkSession, 'medians')}/counts")
+    counts = df.sparkSession.read.parquet(path)
+    totals = counts.groupBy("place").agg(F.sum("n").alias("total"))  # one row per column
+    middle = running_sums(counts, ["place"], "value", ["n"]).join(F.broadcast(totals), "place").where(
+        "cum_n >= (total + 1) div 2 and cum_n - n < (total + 2) div 2")
+    found = middle.groupBy("place").agg((0.5 * F.min("value") + 0.5 * F.max("value")).alias("median")).collect()
+    return dict.fromkeys(cols) | {cols[r["place"]]: r["median"] for r in found}
 
 
 def fit_modes(df: DataFrame, cols) -> dict:
     """Most frequent non-null value of each column; ties go to the smallest value."""
     if not cols:
         return {}
-    row = df.agg(*[F.mode(F.col(c), deterministic=True).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
-    return {c: row[f"_m{i}"] for i, c in enumerate(cols)}
+    counts = _cells(df, cols, "string").groupBy("place", "value").agg((-F.count("value")).alias("n"))
+    found = counts.groupBy("place").agg(F.min(F.struct("n", "value")).alias("best")).collect()
+    return dict.fromkeys(cols) | {cols[r["place"]]: r["best"]["value"] for r in found}
 
 
 def fill(df: DataFrame, values: dict) -> DataFrame:
@@ -102,6 +114,8 @@ def encode_columns(df: DataFrame, mapping: DataFrame, cols, value_col: str = "co
     dictionary joins on its own column; one whose size is known to be small is broadcast, so all lookups
     run in the scan's stage without a shuffle of the wide table.
     """
+    if not cols:
+        return df
     if sizes is None:
         sizes = {r["column_name"]: r["n"] for r in mapping.groupBy("column_name").agg(
             F.count(F.lit(1)).alias("n")).collect()}
@@ -234,6 +248,89 @@ class Preparation:
         return cls(meta["columns"], meta["kinds"], meta["medians"], codes, meta["exclude"])
 
 
+class RatePreparation:
+    """Preparation of labelled rows for learners, fitted on training rows and saved with the model.
+
+    Numeric NULLs take the training median and text NULLs the training mode. A text column of more than ``max_card``
+    values becomes the fraud rate of each value, any other a code. A value that training rows never had gets their
+    overall fraud rate, or -1 as a code. Columns that a batch lacks are 0 (numeric) or -1 (text); others are ignored.
+    """
+
+    def __init__(self, kinds: dict, fills: dict, codes: DataFrame, prior: float):
+        self.kinds, self.fills, self.codes, self.prior = kinds, fills, codes, prior
+
+    @property
+    def columns(self) -> list[str]:
+        return list(self.kinds)
+
+    def _of_kind(self, kind: str, df: DataFrame) -> list[str]:
+        return [c for c, k in self.kinds.items() if k == kind and c in df.columns]
+
+    @classmethod
+    def fit(cls, train: DataFrame, order: str, exclude=(KEY, LABEL), ordinal: str = "sorted", max_null: float = 0.9,
+            max_card: int = 50) -> "RatePreparation":
+        """``order`` numbers values by first appearance when ``ordinal`` is 'first_seen'."""
+        prof = sparse_columns(null_profile(train.select(*[c for c in train.columns if c not in exclude])), max_null)
+        kept = {r["column_name"] for r in prof.where("kept").collect()}
+        fields = [f for f in train.schema.fields if f.name in kept]
+        text = [f.name for f in fields if is_text(f.dataType)]
+        fills = {**fit_medians(train, [f.name for f in fields if f.name not in text]), **fit_modes(train, text)}
+        filled, spark = fill(train, fills), train.sparkSession
+        codes, many = spark.createDataFrame([], "column_name string, value string, code double"), set()
+        if text:
+            stats = spark.read.parquet(write_table(category_stats(filled, text), f"{output_dir(spark, 'categories')}/stats"))
+            sizes = stats.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
+            many = {r["column_name"] for r in sizes if r["n"] > max_card}
+            few = [c for c in text if c not in many]
+            codes = stats.where(F.col("column_name").isin(list(many))).select("column_name", "value", F.col("rate").alias("code"))
+            if few:
+                codes = codes.unionByName(sorted_codes(stats.where(F.col("column_name").isin(few))) if ordinal == "sorted"
+                                          else first_seen_codes(filled, few, order))
+        prior = train.agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
+        kinds = {f.name: "rate" if f.name in many else "code" if f.name in text else "numeric" for f in fields}
+        return cls(kinds, fills, codes, prior or 0.0)
+
+    def transform(self, df: DataFrame, key: str = KEY, keep=()) -> DataFrame:
+        """The key, the ``keep`` columns as they are, then every training column as a number."""
+        filled = fill(df, self.fills)
+        return self._numbers(encode_columns(filled, self.codes, self._of_kind("rate", df), unseen=self.prior, null_value=self.prior), key, keep)
+
+    def transform_training(self, df: DataFrame, key: str = KEY, keep=(), folds: int = 5, seed: int = 42) -> DataFrame:
+        """As :meth:`transform`, for the rows that it was fitted on.
+
+        A row's fraud rates come from the rows of other folds, so its own label isn't among its inputs.
+        """
+        filled, rated = fill(df, self.fills), self._of_kind("rate", df)
+        if rated:
+            fold = F.pmod(keyed_hash("fold", seed, F.col(key)), F.lit(folds)).cast("string")
+            filled = filled.withColumns({c: F.concat(fold, F.lit(":"), c) for c in rated})
+            cells = filled.select(LABEL, *rated).unpivot([LABEL], rated, "column_name", "value").where("value is not null")
+            own = cells.groupBy("column_name", "value").agg(F.count(LABEL).alias("n"), F.sum(F.col(LABEL).cast("double")).alias("frauds"))
+            everywhere = Window.partitionBy("column_name", F.expr("substring(value, instr(value, ':'))"))
+            others = own.select("column_name", "value", F.try_divide(F.sum("frauds").over(everywhere) - F.col("frauds"),
+                                                                     F.sum("n").over(everywhere) - F.col("n")).alias("code"))
+            filled = encode_columns(filled, others, rated, unseen=self.prior, null_value=self.prior)
+        return self._numbers(filled, key, keep)
+
+    def _numbers(self, df: DataFrame, key: str, keep) -> DataFrame:
+        """The last step of both: codes instead of text, and the training columns in their order."""
+        encoded = encode_columns(df, self.codes, self._of_kind("code", df), unseen=-1.0, null_value=-1.0)
+        absent = {"numeric": 0.0, "code": -1.0, "rate": -1.0}
+        return encoded.select(key, *keep, *[
+            (F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) if c in df.columns else F.lit(absent[kind])).alias(c)
+            for c, kind in self.kinds.items()])
+
+    def save(self, path: str) -> None:
+        meta = json.dumps({"kinds": self.kinds, "fills": self.fills, "prior": self.prior})
+        self.codes.write.parquet(f"{path}/codes")
+        self.codes.sparkSession.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(f"{path}/meta")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RatePreparation":
+        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        return cls(meta["kinds"], meta["fills"], spark.read.parquet(f"{path}/codes"), meta["prior"])
+
+
 def long_prepared(prepared: DataFrame, columns, key: str = KEY) -> DataFrame:
     """(key, column_name, position, value) for every column of a prepared wide table."""
     entries = [F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),

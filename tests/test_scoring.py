@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskbeam.operators import models
-from riskbeam.operators.prepare import Preparation
+from riskbeam.operators.prepare import Preparation, RatePreparation
 from riskbeam.plans import scoring
 from riskbeam.plans.preparation import temporal_halves
 from riskbeam.sources.tables import KEY, LABEL, TIME, write_table
@@ -27,7 +27,7 @@ def test_saved_model_scores_any_batch_alike(spark, sf0001, tmp_path, monkeypatch
     got = _by_id(scoring.score_batch(batch, path))
     assert len(got) == batch.count() and all(0 <= p <= 1 for p in got.values()) and len(set(got.values())) > 1
 
-    before = Preparation.load(spark, f"{path}/preparation").transform(batch)
+    before = RatePreparation.load(spark, f"{path}/preparation").transform(batch)
     assert got == pytest.approx(_by_id(models.score(fitted[0], before, keep=(KEY,))))
     turned = batch.select(*reversed(batch.columns), F.lit("x").alias("unknown_column")).where(F.col(KEY) % 3 == 0)
     assert _by_id(scoring.score_batch(turned, path)) == pytest.approx({k: p for k, p in got.items() if k % 3 == 0})
