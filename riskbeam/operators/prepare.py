@@ -19,6 +19,8 @@ from riskbeam.operators.profile import null_profile, sparse_columns
 from riskbeam.session import output_dir
 from riskbeam.sources.tables import KEY, LABEL, write_table
 
+# Dictionaries of up to this many entries become part of the plan instead of a join each.
+LITERAL_ENTRIES = 200
 # A dictionary with at most this many entries per column is broadcast to the join.
 BROADCAST_ENTRIES = 200_000
 
@@ -110,17 +112,24 @@ def encode_columns(df: DataFrame, mapping: DataFrame, cols, value_col: str = "co
                    null_value=None, sizes: dict | None = None) -> DataFrame:
     """Replaces each text column in ``cols`` with its dictionary value (double).
 
-    NULL becomes ``null_value`` and a value missing from the dictionary becomes ``unseen``. Each
-    dictionary joins on its own column; one whose size is known to be small is broadcast, so all lookups
-    run in the scan's stage without a shuffle of the wide table.
+    NULL becomes ``null_value`` and a value missing from the dictionary becomes ``unseen``. Very small
+    dictionaries are looked up in the projection itself. Each other one joins on its own column; if its size is
+    known to be small it is broadcast, so all lookups run in the scan's stage without a shuffle of the wide table.
     """
     if not cols:
         return df
     if sizes is None:
         sizes = {r["column_name"]: r["n"] for r in mapping.groupBy("column_name").agg(
             F.count(F.lit(1)).alias("n")).collect()}
-    out = df
+    short = [c for c in cols if sizes.get(c, 0) <= LITERAL_ENTRIES]
+    entries: dict = {c: {} for c in short}
+    for r in mapping.where(F.col("column_name").isin(short)).select("column_name", "value", value_col).collect() if short else []:
+        entries[r["column_name"]][r["value"]] = r[value_col]
+    out = df.withColumns({f"_v_{c}": F.try_element_at(F.from_json(F.lit(json.dumps(entries[c])), "map<string, double>"), F.col(c))
+                          for c in short})
     for c in cols:
+        if c in entries:
+            continue
         d = _dictionary(mapping, c, value_col)
         d = F.broadcast(d) if sizes.get(c, 0) <= BROADCAST_ENTRIES else d
         out = out.join(d, out[c] == d[f"_k_{c}"], "left")
