@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -44,15 +45,27 @@ def text_encoder(vocabulary: str) -> Callable[[str], bytes]:
     if ids("A word\n") != ids("a") + ids("word"):
         raise ValueError("this vocabulary depends on letter case or white space")
     known: dict[str, bytes] = {}
+    parts: dict[str, bytes] = {"": b""}
+
+    def written(found: list[int]) -> bytes:
+        return struct.pack(f"<{len(found)}I", *found)
 
     def encode_word(word: str) -> bytes:
         plain = LETTERS_AND_MARKS.fullmatch(word.lower()) if word.isascii() else None
-        found = [t.id for t in tokenizer.model.tokenize(plain[1])] + (ids(plain[2]) if plain[2] else []) if plain else ids(word)
-        return b"".join(i.to_bytes(4, "little") for i in found)
+        if not plain:
+            return written(ids(word))
+        letters, marks = plain.groups()
+        if letters not in parts:
+            parts[letters] = written([t.id for t in tokenizer.model.tokenize(letters)])
+        if marks not in parts:
+            parts[marks] = written(ids(marks))
+        return parts[letters] + parts[marks]
 
     def encode(text: str) -> bytes:
         if len(known) > KNOWN_WORDS:
             known.clear()
+            parts.clear()
+            parts[""] = b""
         words = text.replace("\n", " ").split(" ")
         for word in words:
             if word not in known:
