@@ -23,7 +23,8 @@ from riskbeam.session import output_dir
 from riskbeam.sources.tables import write_table
 
 LONGEST = 5
-SHARDS = 4
+#: Each scan of a shard is a Spark job or two; more shards let longer phrases start sooner.
+SHARDS = 2
 #: Text that a worker handles at once; texts are cut between pieces, which no phrase crosses.
 BLOCK_BYTES = 4_000_000
 #: Size of the filters that tell workers which phrases have reached the least count, whatever their number. A phrase that
