@@ -3,13 +3,15 @@
 Common words sit in running prose, seldom in menus or tables, so the chains that they anchor stand for what a
 document says. A fingerprint is the set of a text's chains; two texts are as alike as their sets (Jaccard).
 
-``near_texts`` finds all pairs of a corpus that are at least so alike, without comparing every text with every other:
+``near_groups`` finds the groups of texts that are at least so alike, without comparing every text with every other:
 
 1. Sets are parted by their number of signatures so that alike sets lie in the same part or in neighbouring ones.
 2. Signatures are ordered from rare to common. Alike sets share one among the first few of both, so only sets that
    meet there are compared. A set that is rich in signatures of its own meets none.
 3. Sizes, the places of the shared signature and 128 parity bits rule out most of these pairs; the sets of the
    others are compared in full.
+4. Where many sets meet, all are first compared with a few of them, which joins large families of copies in groups.
+   After that, only sets of different groups are compared, so the work doesn't grow with the square of a family.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from riskbeam.llm.components import connected_components
 from riskbeam.llm.corpus import read_documents, text_bytes, words
 from riskbeam.operators.ordering import key_buckets
 from riskbeam.session import output_dir
@@ -31,6 +34,8 @@ CHAIN_WORDS = 2
 BLOCK_BYTES = 16_000_000
 #: Likeness from which two texts count as near.
 NEAR = 0.8
+#: How often all sets of a block are compared with one of them before the groups are.
+PIVOT_TURNS = 2
 #: Keeps rounding from ruling out a pair that is exactly at the limit.
 SLACK = 1e-6
 
@@ -96,13 +101,33 @@ def _first_signatures(sets: DataFrame, least: float) -> DataFrame:
         F.slice("common", F.lit(1), first))).select("set", "size", "col.signature", (F.col("own") + F.col("pos")).alias("place"))
 
 
-def near_texts(docs: DataFrame, least: float = NEAR) -> tuple[DataFrame, DataFrame]:
-    """All near pairs in ``docs`` (doc_id, signatures), as links between distinct sets and the members of each set.
+def _blocks(first: DataFrame, least: float) -> DataFrame:
+    """``first`` with each set in the part of its size and, as a guest, in the next one; alike sets share a block.
 
-    Links are (set, other, likeness) with a likeness from ``least`` (above 0) to below 1, each pair once. Members are
-    (doc_id, set), each once; those of one set are alike by 1. ``set`` is the 64-bit hash of the signatures.
+    A block is a part and a signature.
     """
-    spark, folder = docs.sparkSession, output_dir(docs.sparkSession, "near_texts")
+    home = _size_part(F.col("size"), least)
+    return first.withColumn("home", home).withColumn("part", F.explode(F.array("home", F.col("home") + 1))).withColumn(
+        "guest", F.col("part") != F.col("home")).drop("home")
+
+
+def _may_be_near(least: float) -> Column:
+    """Whether rows a and b of one block can be alike by ``least``, from sizes, places and parity bits."""
+    sizes = F.col("a.size") + F.col("b.size")
+    differing = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("low", "high"))
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return ((F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * least - SLACK)
+            & (rest >= sizes * (least / (1 + least)) - SLACK)
+            & (differing <= sizes * ((1 - least) / (1 + least)) + SLACK))
+
+
+def near_groups(docs: DataFrame, least: float = NEAR) -> DataFrame:
+    """(doc_id, set, group) of every row of ``docs`` (doc_id, signatures), each once.
+
+    Two texts share a group if a chain of texts leads from one to the other in which neighbours are alike by ``least``
+    (above 0) or more. ``set`` is the 64-bit hash of a row's signatures and ``group`` the smallest one in the group.
+    """
+    spark, folder = docs.sparkSession, output_dir(docs.sparkSession, "near_groups")
 
     def written(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
@@ -113,36 +138,43 @@ def near_texts(docs: DataFrame, least: float = NEAR) -> tuple[DataFrame, DataFra
     first = written(_first_signatures(sets, least), "first")
     bits = sets.join(first.select("set").distinct(), "set", "left_semi").select(
         "set", _parity("signatures", 0).alias("low"), _parity("signatures", 1).alias("high"))
-    first = first.join(bits, "set").withColumn("part", _size_part(F.col("size"), least))
-    guests = first.withColumn("part", F.explode(F.array("part", F.col("part") + 1))).withColumn(
-        "guest", F.col("part") != _size_part(F.col("size"), least))
-    a, b = first.alias("a"), guests.alias("b")
-    sizes = F.col("a.size") + F.col("b.size")
-    differing = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("low", "high"))
-    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    pairs = a.join(b, (F.col("a.part") == F.col("b.part")) & (F.col("a.signature") == F.col("b.signature"))
-                   & (F.col("b.guest") | (F.col("a.set") < F.col("b.set")))
-                   & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * least - SLACK)
-                   & (rest >= sizes * (least / (1 + least)) - SLACK)
-                   & (differing <= sizes * ((1 - least) / (1 + least)) + SLACK))
-    pairs = pairs.select(F.col("a.set").alias("set"), F.col("b.set").alias("other")).distinct()
+    blocks = written(_blocks(first.join(bits, "set"), least), "blocks")
     others = sets.select(F.col("set").alias("other"), F.col("signatures").alias("other_signatures"))
-    links = pairs.join(sets, "set").join(others, "other").select(
-        "set", "other", likeness(F.col("signatures"), F.col("other_signatures")).alias("likeness"))
-    return written(links.where(F.col("likeness") >= least), "links"), members.select("doc_id", "set").distinct()
-
-
-def nearest(links: DataFrame, members: DataFrame) -> DataFrame:
-    """(set, n_near, nearest) of each set whose documents have near ones: how many others, and the highest likeness."""
-    sizes = members.groupBy("set").agg(F.count(F.lit(1)).alias("n"))
-
-    def seen_from(end: str, far: str) -> DataFrame:
-        return links.select(F.col(end).alias("at"), F.col(far).alias("set"), "likeness").join(sizes, "set").groupBy(
-            F.col("at").alias("set")).agg(F.sum("n").alias("n_near"), F.max("likeness").alias("nearest"))
 
-    equal = sizes.where("n > 1").select("set", (F.col("n") - 1).alias("n_near"), F.lit(1.0).alias("nearest"))
-    return equal.unionByName(seen_from("set", "other")).unionByName(seen_from("other", "set")).groupBy("set").agg(
-        F.sum("n_near").alias("n_near"), F.max("nearest").alias("nearest"))
+    def near(pairs: DataFrame, name: str) -> DataFrame:
+        """Those of the candidates whose whole sets are alike."""
+        pairs = pairs.select(F.col("a.set").alias("set"), F.col("b.set").alias("other")).distinct()
+        alike = likeness(F.col("signatures"), F.col("other_signatures")) >= least
+        return written(pairs.join(sets, "set").join(others, "other").where(alike).select("set", "other"), name)
+
+    def grouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The groups that the links make, and the blocks with the group of each row."""
+        groups = connected_components(links).select(F.col("node").alias("set"), F.col("root").alias("group"))
+        return groups, blocks.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+
+    key = ["part", "signature"]
+    links, rows = None, blocks.withColumn("group", F.col("set"))
+    for turn in range(PIVOT_TURNS):
+        pivots = rows.groupBy(*key).agg(F.min(F.struct(
+            F.xxhash64("set", F.lit(turn)).alias("draw"), "set", "group", "size", "place", "low", "high")).alias("pivot"))
+        same_block = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in key]
+        pairs = rows.alias("a").join(pivots.select(*key, "pivot.*").alias("b"), [
+            *same_block, F.col("a.group") != F.col("b.group"), _may_be_near(least)])
+        found = near(pairs, f"links_{turn}")
+        links = found if links is None else links.unionByName(found)
+        groups, rows = grouped(links)
+    # Two rows of different groups are not both of the block's largest group, so that one meets only the others.
+    rows = written(rows, "grouped")
+    sizes = rows.groupBy(*key, "group").agg(F.count(F.lit(1)).alias("n")).groupBy(*key).agg(
+        F.max(F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    rows = rows.join(sizes.select(*key, F.col("largest.group").alias("largest")), key)
+    small = rows.where(F.col("group") != F.col("largest"))
+    pairs = small.alias("a").join(rows.alias("b"), [
+        *same_block, F.col("a.group") != F.col("b.group"), ~(F.col("a.guest") & F.col("b.guest")),
+        (F.col("b.group") == F.col("b.largest")) | (F.col("a.set") < F.col("b.set")), _may_be_near(least)])
+    groups, _ = grouped(links.unionByName(near(pairs, "links")))
+    return members.select("doc_id", "set").distinct().join(groups, "set", "left").select(
+        "doc_id", "set", F.coalesce("group", "set").alias("group"))
 
 
 def with_next(docs: DataFrame, columns: list[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -174,12 +206,15 @@ def _written(signature_set: Column) -> Column:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document, how alike it is to the next one, and to itself after an edit.
 
-    The edit puts the beginning of the next document in place of the last quarter. ``n_near`` counts the other
-    documents of the whole corpus that are near, and ``nearest`` is the highest likeness among them, null without any.
+    The edit puts the beginning of the next document in place of the last quarter. ``group_id`` is the smallest id among
+    the documents of the whole corpus that near texts lead to, and ``group_size`` their number. Rows that share an id
+    follow each other in no fixed order, and each is the one before's next.
     """
     docs = read_documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("words", words(F.col("text"))).select("doc_id", "text", signatures("words").alias("signatures"))
-    near = nearest(*near_texts(docs.select("doc_id", "signatures")))
+    members = near_groups(docs.select("doc_id", "signatures")).checkpoint()
+    groups = members.groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = members.select("set", "group").distinct().join(groups, "group").select("set", "group_id", "group_size")
     pairs = with_next(docs, ["text", "signatures"])
     n_chars = F.length("text")
     cut = F.floor(n_chars / 4).cast("int")
@@ -189,8 +224,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "signatures", "near_next",
                          words(F.col("edited")).alias("edited_words"))
     pairs = pairs.withColumn("edited_signatures", signatures("edited_words"))
-    pairs = pairs.withColumn("set", F.xxhash64("signatures")).join(near, "set", "left")
+    pairs = pairs.withColumn("set", F.xxhash64("signatures")).join(groups, "set")
     return pairs.select("doc_id", "n_chars", "edited_sha256", _written(F.col("signatures")).alias("fingerprint"),
                         _written(F.col("edited_signatures")).alias("edited_fingerprint"),
                         likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"), "near_next",
-                        F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "nearest")
+                        "group_id", "group_size")
