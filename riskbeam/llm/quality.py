@@ -90,16 +90,17 @@ def fit_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
         F.col("doc_id").alias("_id"), F.col("quality").cast("double").alias("_good")).orderBy(
         F.xxhash64("_id"), "_id", "_good").limit(sample_rows)
     sample = docs.select(F.col("doc_id").alias("_id"), "text").join(F.broadcast(chosen), "_id")  # bounded by sample_rows
-    sample = sample.select("_good", *[c.alias(n) for n, c in statistics(F.col("text")).items()]).coalesce(1).persist()
+    sample = sample.select("_good", *[c.alias(n) for n, c in statistics(F.col("text")).items()]).persist()
     got = sample.agg(F.sum("_good").alias("a"), F.count(F.lit(1)).alias("n")).first()
     good, n = float(got["a"] or 0), float(got["n"])
     if not good or good == n:
         return RuleEnsemble(math.log((good + 0.5) / (n - good + 0.5)), {})
+    rows = sample.coalesce(1)  # after all tasks have read the corpus: only the kept sample, so that fits are repeatable
     forest = RandomForestClassifier(labelCol="_good", featuresCol="_x", numTrees=TREES, maxDepth=TREE_DEPTH, seed=seed,
                                     featureSubsetStrategy="0.5").fit(
-        VectorAssembler(inputCols=STATISTICS, outputCol="_x").transform(sample))
+        VectorAssembler(inputCols=STATISTICS, outputCol="_x").transform(rows))
     rules = sorted({rule for tree in forest.trees for rule in _paths(tree._call_java("rootNode"), ())})
-    met = sample.select("_good", array_to_vector(F.array(*map(_holds, rules))).alias("_x")).persist()
+    met = rows.select("_good", array_to_vector(F.array(*map(_holds, rules))).alias("_x")).persist()
     model = LogisticRegression(labelCol="_good", featuresCol="_x", elasticNetParam=1.0, regParam=0.001, maxIter=60).fit(met)
     met.unpersist()
     sample.unpersist()

@@ -1,7 +1,8 @@
 """Removing long passages that already occurred earlier in the corpus, exactly to the byte.
 
 A byte goes when it lies in a string of ``LENGTH`` bytes that also starts earlier: in a document with a smaller
-id, or further up in the same one. Comparing all strings at once would move the corpus many times over, so:
+id, or further up in the same one. Different texts that share an id are documents of their own, in the order of a
+checksum. Comparing all strings at once would move the corpus many times over, so:
 
 1. Of texts that are equal, only the first is searched; the others go whole.
 2. Every string has an anchor, the position inside it where a hash of the next ``GRAM`` bytes is least. Equal
@@ -30,13 +31,15 @@ GRAM = 32
 #: Bytes of a text that are anchored at a time, which bounds memory for very long texts.
 CHUNK_BYTES = 4_000_000
 RUNS = "array<struct<start: int, stop: int>>"
+#: What tells documents apart: ``copy`` is 0 but for different texts with one id.
+DOCUMENT = ["id", "copy"]
 #: Anchors whose strings are compared in one call, on average.
 GROUP_ANCHORS = 20_000
 #: Contexts of one gram beyond which its strings are compared by their hashes, spread over all tasks.
 FREQUENT_CONTEXTS = 1_000
 #: Positions up to which a table of them is broadcast to the texts, about 30 MB; beyond it both sides are shuffled.
 BROADCAST_POSITIONS = 300_000
-ANCHOR = "id long, anchor int, before int, after int, gram long, context long"
+ANCHOR = "id long, copy long, anchor int, before int, after int, gram long, context long"
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -71,10 +74,11 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 def _anchor_rows(batches):
     for batch in batches:
         rows, held = [], 0
-        for doc_id, text in zip(batch["id"], batch["text"]):
+        for doc_id, copy, text in zip(batch["id"], batch["copy"], batch["text"]):
             at, first, last, grams = anchors(text)
             contexts = [xxhash.xxh3_64_intdigest(text[a:b]) - 2**63 for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
-            rows.append((np.full(len(at), doc_id), at, at - first, last + LENGTH - at, grams, np.array(contexts, np.int64)))
+            rows.append((np.full(len(at), doc_id), np.full(len(at), copy), at, at - first, last + LENGTH - at, grams,
+                         np.array(contexts, np.int64)))
             held += len(at)
             if held > 500_000:
                 yield _anchor_frame(rows)
@@ -84,17 +88,18 @@ def _anchor_rows(batches):
 
 
 def _anchor_frame(rows: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-    return pd.DataFrame(dict(zip(["id", "anchor", "before", "after", "gram", "context"], map(np.concatenate, zip(*rows)))))
+    return pd.DataFrame(dict(zip([*DOCUMENT, "anchor", "before", "after", "gram", "context"], map(np.concatenate, zip(*rows)))))
 
 
 def _repeats_in_group(group: pd.DataFrame) -> pd.DataFrame:
-    """(id, start, stop) of strings that occur at an earlier anchor with the same gram. Contexts there differ.
+    """(id, copy, start, stop) of strings that occur at an earlier anchor with the same gram. Contexts there differ.
 
     A row that comes twice in the corpus brings its anchors twice; they are one place, not a repeat.
     """
-    group = group.drop_duplicates(["id", "anchor", "before", "after"]).sort_values(["id", "anchor"])
+    group = group.drop_duplicates([*DOCUMENT, "anchor", "before", "after"]).sort_values([*DOCUMENT, "anchor"])
     seen, found = set(), []
-    for doc_id, anchor, before, after, context in group[["id", "anchor", "before", "after", "text"]].itertuples(index=False):
+    group = group[[*DOCUMENT, "anchor", "before", "after", "text"]]
+    for doc_id, copy, anchor, before, after, context in group.itertuples(index=False):
         run = None
         for k in range(before + after - LENGTH + 1):
             string = hash((before - k, context[k:k + LENGTH]))
@@ -102,11 +107,11 @@ def _repeats_in_group(group: pd.DataFrame) -> pd.DataFrame:
                 seen.add(string)
                 run = None
             elif run is None:
-                run = [doc_id, anchor - before + k, anchor - before + k + LENGTH]
+                run = [doc_id, copy, anchor - before + k, anchor - before + k + LENGTH]
                 found.append(run)
             else:
-                run[2] += 1
-    return pd.DataFrame(found, columns=["id", "start", "stop"])
+                run[3] += 1
+    return pd.DataFrame(found, columns=[*DOCUMENT, "start", "stop"])
 
 
 def _small(rows: DataFrame, positions: Column) -> DataFrame:
@@ -128,25 +133,25 @@ def _merged(ranges: Column) -> Column:
 
 
 def _edge_strings(batches):
-    """(string, id, start): the hash of every string around an anchor, with its place relative to the anchor."""
+    """(gram, string, id, copy, start): the hash of every string around an anchor, with its place relative to the anchor."""
     for batch in batches:
-        rows = []
-        for doc_id, anchor, before, context in batch[["id", "anchor", "before", "text"]].itertuples(index=False):
-            rows += [(xxhash.xxh3_64_intdigest(context[k:k + LENGTH], seed=before - k) - 2**63, doc_id, anchor - before + k)
-                     for k in range(len(context) - LENGTH + 1)]
-        yield pd.DataFrame(rows, columns=["string", "id", "start"])
+        rows, batch = [], batch[["gram", *DOCUMENT, "anchor", "before", "text"]]
+        for gram, doc_id, copy, anchor, before, context in batch.itertuples(index=False):
+            rows += [(gram, xxhash.xxh3_64_intdigest(context[k:k + LENGTH], seed=before - k) - 2**63, doc_id, copy,
+                      anchor - before + k) for k in range(len(context) - LENGTH + 1)]
+        yield pd.DataFrame(rows, columns=["gram", "string", *DOCUMENT, "start"])
 
 
 def _repeats_of_frequent(edges: DataFrame) -> DataFrame:
     """What ``_repeats_in_group`` finds, without bringing the anchors of a gram together."""
-    strings = edges.mapInPandas(_edge_strings, "string long, id long, start int")
-    first = strings.groupBy("string").agg(F.min(F.struct("id", "start")).alias("first"))
-    return strings.join(first, "string").where(F.struct("id", "start") > F.col("first")).select(
-        "id", "start", (F.col("start") + LENGTH).alias("stop"))
+    strings = edges.mapInPandas(_edge_strings, "gram long, string long, id long, copy long, start int")
+    first = strings.groupBy("gram", "string").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
+    return strings.join(first, ["gram", "string"]).where(F.struct(*DOCUMENT, "start") > F.col("first")).select(
+        *DOCUMENT, "start", (F.col("start") + LENGTH).alias("stop"))
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """(id, start, stop), overlapping, of all repeats in ``texts`` (id, text as binary), whose texts differ."""
+    """(id, copy, start, stop), overlapping, of all repeats in ``texts`` (id, copy, text as binary), whose texts differ."""
     spark, folder = texts.sparkSession, output_dir(texts.sparkSession, "repeated_passages")
     texts.where(F.octet_length("text") >= LENGTH).mapInPandas(_anchor_rows, ANCHOR).write.parquet(f"{folder}/anchors")
     rows = spark.read.parquet(f"{folder}/anchors")
@@ -155,18 +160,18 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     rows.join(repeated.hint("merge"), "gram", "left_semi").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     same = ["gram", "context", "before", "after"]
-    first = shared.groupBy(*same).agg(F.min(F.struct("id", "anchor")).alias("first"))
-    whole = shared.join(first, same).where(F.struct("id", "anchor") > F.col("first")).select(
-        "id", (F.col("anchor") - F.col("before")).alias("start"), (F.col("anchor") + F.col("after")).alias("stop"))
+    first = shared.groupBy(*same).agg(F.min(F.struct(*DOCUMENT, "anchor")).alias("first"))
+    whole = shared.join(first, same).where(F.struct(*DOCUMENT, "anchor") > F.col("first")).select(
+        *DOCUMENT, (F.col("anchor") - F.col("before")).alias("start"), (F.col("anchor") + F.col("after")).alias("stop"))
     contexts = first.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
     edges = first.join(contexts, "gram").select("gram", "before", "after", "contexts", "first.*")
     at = F.col("anchor") - F.col("before") + 1
-    texts.join(edges, "id").select("gram", "id", "anchor", "before", "after", "contexts", F.substring(
+    texts.join(edges, DOCUMENT).select("gram", *DOCUMENT, "anchor", "before", "after", "contexts", F.substring(
         F.col("text"), at, F.col("before") + F.col("after")).alias("text")).write.parquet(f"{folder}/edges")
     edges = spark.read.parquet(f"{folder}/edges")
     groups = edges.count() // GROUP_ANCHORS + 1
     partly = edges.where(F.col("contexts") <= FREQUENT_CONTEXTS).groupBy(F.pmod("gram", F.lit(groups))).applyInPandas(
-        _repeats_in_group, "id long, start int, stop int")
+        _repeats_in_group, "id long, copy long, start int, stop int")
     frequent = _repeats_of_frequent(edges.where(F.col("contexts") > FREQUENT_CONTEXTS))
     return whole.unionByName(partly).unionByName(frequent)
 
@@ -174,18 +179,29 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, removed, kept) of every row: the removed (start, stop) byte runs and the bytes that stay.
 
-    Null texts count as empty. Rows without id come last in the order of documents and lose nothing.
+    Null texts count as empty. Rows without id come last in the order of documents and lose nothing. Equal rows
+    count as one document and get the same result.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     keys = texts.where("id is not null").select("id", F.octet_length("text").alias("stop"), F.unhex(
-        F.sha2("text", 256)).alias("same")).where(F.col("stop") >= LENGTH).checkpoint()
-    first = keys.groupBy("same").agg(F.min("id").alias("first_id"))
-    copies = keys.join(first, "same").where("id > first_id").select("id", F.lit(0).alias("start"), "stop")
+        F.sha2("text", 256)).alias("same")).checkpoint()
+    clashing = keys.groupBy("id").agg(F.min("same").alias("a"), F.max("same").alias("b")).where("a < b").select(
+        "id", F.lit(True).alias("clashes"))
+    clashing = _small(clashing, F.lit(1))
+
+    def told_apart(rows: DataFrame, checksum: Column) -> DataFrame:
+        return rows.join(clashing, "id", "left").withColumn(
+            "copy", F.when(F.col("clashes"), F.xxhash64(checksum)).otherwise(F.lit(0))).drop("clashes")
+
+    texts, keys = told_apart(texts, F.unhex(F.sha2("text", 256))), told_apart(keys.where(F.col("stop") >= LENGTH), F.col("same"))
+    first = keys.groupBy("same").agg(F.min(F.struct(*DOCUMENT)).alias("first"))
+    copies = keys.join(first, "same").where(F.struct(*DOCUMENT) > F.col("first")).select(
+        *DOCUMENT, F.lit(0).alias("start"), "stop")
     copies = _small(copies.distinct(), F.lit(1))
-    ranges = repeated_ranges(texts.where("id is not null").join(copies, "id", "left_anti")).unionByName(copies)
-    runs = ranges.groupBy("id").agg(_merged(F.collect_set(F.struct("start", "stop"))).alias("runs"))
-    marked = texts.join(_small(runs, F.size("runs")), "id", "left")
+    ranges = repeated_ranges(texts.where("id is not null").join(copies, DOCUMENT, "left_anti")).unionByName(copies)
+    runs = ranges.groupBy(*DOCUMENT).agg(_merged(F.collect_set(F.struct("start", "stop"))).alias("runs"))
+    marked = texts.join(_small(runs, F.size("runs")), DOCUMENT, "left")
 
     @F.pandas_udf("binary")
     def without(texts: pd.Series, runs: pd.Series) -> pd.Series:

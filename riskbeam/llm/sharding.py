@@ -19,13 +19,14 @@ BUCKET_BYTES = 16_000_000
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, bucket_bytes: int = BUCKET_BYTES,
-                        seed: int = 3) -> DataFrame:
+                        seed: int = 3, copy: str | None = None) -> DataFrame:
     """(document, shard, slot) of every row; document is the whole row and slot its gapless place in the shard.
 
-    The order depends on the seed, the ids and the texts alone. Rows that repeat both share a bucket.
+    The order depends on the seed, the ids and the texts alone. Rows that repeat both share a bucket, unless the column
+    named by ``copy`` numbers them: then each goes its own way.
     """
     checkpoint_dir(docs.sparkSession)
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text", *([copy] if copy else []))
     total = docs.agg(F.sum(text_bytes(F.col("text")) + 1)).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
     bucket = F.pmod(draw, F.lit(buckets)).cast("int")
@@ -45,6 +46,12 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, bucket_bytes: int
         "document", "shard", (F.col("place") - F.ceil(F.col("shard") * F.col("total") / shards)).alias("slot"))
 
 
+def numbered_copies(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a column ``name`` that counts the rows of the same id and text, from 1."""
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
+    return docs.withColumn(name, F.row_number().over(same))
+
+
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, bucket_bytes: int = BUCKET_BYTES,
                  seed: int = 3) -> None:
     """Writes ``docs`` as Parquet with one folder per shard (``shard=0`` ...) and the column ``slot``."""
