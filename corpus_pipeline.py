@@ -32,8 +32,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' columns with the shard and the place in it."""
-    return sharding.shuffle_into_shards(docs).select("document.*", "shard", "slot")
+    """The documents' columns with the shard and the place in it. Repeated uses of a document are dealt apart."""
+    numbered = sharding.numbered_copies(docs, "_copy_number")
+    return sharding.shuffle_into_shards(numbered, copy="_copy_number").select("document.*", "shard", "slot").drop("_copy_number")
 
 
 STAGES = [
