@@ -3,7 +3,10 @@
 Phrases are counted by dynamic itemset counting. The corpus is cut into shards that are scanned in turn, over and over.
 Words are counted from the first scan on; a longer phrase as soon as both phrases that it has without its last and
 without its first word have reached the least count. Every phrase is counted for one full cycle of shards, whichever
-it starts with, so its count is exact, and no phrase is counted that can't reach the least count.
+it starts with, and no phrase is counted that can't reach the least count.
+
+While they are counted, phrases are 64-bit keys, as most of them turn out to be rare. A last scan spells out those that
+reached the least count and counts them exactly.
 """
 
 from __future__ import annotations
@@ -26,10 +29,12 @@ LONGEST = 5
 #: Each scan of a shard is a Spark job or two; more shards let longer phrases start sooner.
 SHARDS = 2
 #: Text that a worker handles at once; texts are cut between pieces, which no phrase crosses.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: Size of the filters that tell workers which phrases have reached the least count, whatever their number. A phrase that
-#: passes by chance costs time only: what was counted is checked against the phrases themselves.
+#: passes by chance costs time only: it is counted like the others and left out if it is rare.
 FILTER_BITS = 26
+#: Counts that a worker sums up before it hands them on.
+HELD_PHRASES = 2_000_000
 COUNTED = "lang string, phrase string, words int, n long"
 
 BREAK = b"\n"
@@ -38,43 +43,39 @@ MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 def _word_hashes(words, lang: str) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words)) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
+    own = np.uint64(xxhash.xxh3_64_intdigest(lang))
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words)) ^ own
 
 
 def _longer(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hashes of phrases with one more word at their end."""
+    """Keys of phrases with one more word at their end."""
     return (phrase * MIX) ^ word
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes * SPREAD) >> np.uint64(64 - FILTER_BITS)
+def _bits(keys: np.ndarray) -> np.ndarray:
+    return (keys * SPREAD) >> np.uint64(64 - FILTER_BITS)
 
 
-def _passes(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    at = _bits(hashes)
+def _passes(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    at = _bits(keys)
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
 def _filter_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(slot, bits, is_new): the filter's words of 64 bits that phrases of (lang, phrase, words, is_new) set."""
+    """(slot, bits, is_new): the filter's words of 64 bits that the phrases of (key, is_new) set."""
     for batch in batches:
-        for (lang, size, is_new), group in batch.groupby(["lang", "words", "is_new"]):
-            flat = _word_hashes([w for p in group["phrase"] for w in p.encode().split(b" ")], lang).reshape(-1, size)
-            hashes = flat[:, 0]
-            for k in range(1, size):
-                hashes = _longer(hashes, flat[:, k])
-            at = _bits(hashes)
-            bits = (np.uint64(1) << (at & np.uint64(63))).view(np.int64)
-            yield pd.DataFrame({"slot": (at >> np.uint64(6)).astype(np.int64), "bits": bits, "is_new": is_new})
+        at = _bits(batch["key"].to_numpy(np.int64).view(np.uint64))
+        bits = (np.uint64(1) << (at & np.uint64(63))).view(np.int64)
+        yield pd.DataFrame({"slot": (at >> np.uint64(6)).astype(np.int64), "bits": bits, "is_new": batch["is_new"]})
 
 
 def phrase_filters(reached: DataFrame) -> list[bytes]:
-    """Bit filters over all and over the new phrases of (lang, phrase, words, is_new), compressed: few phrases, few bytes."""
-    marked = reached.select("lang", "phrase", "words", "is_new").mapInPandas(_filter_bits, "slot long, bits long, is_new boolean")
+    """Bit filters over all and over the new phrases of (key, is_new), compressed: few phrases, few bytes."""
+    marked = reached.select("key", "is_new").mapInPandas(_filter_bits, "slot long, bits long, is_new boolean")
     rows = marked.groupBy("slot", "is_new").agg(F.bit_or("bits").alias("bits")).toPandas()
     packed = []
     for chosen in (rows, rows[rows["is_new"]]):
-        bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        bits = np.zeros(1 << max(0, FILTER_BITS - 6), np.uint64)
         np.bitwise_or.at(bits, chosen["slot"].to_numpy(np.int64), chosen["bits"].to_numpy(np.int64).view(np.uint64))
         packed.append(zlib.compress(bits.tobytes(), 1))
     return packed
@@ -96,82 +97,120 @@ def _blocks(texts) -> Iterator[bytes]:
     yield BREAK.join(joined)
 
 
-def count_block(data: bytes, lang: str, count_words: bool, reached: np.ndarray, new: np.ndarray, longest: int) -> list[tuple]:
-    """(lang, phrase, words, n) of the phrases to count in a block; the empty phrase stands for all words."""
+def phrases(data: bytes, lang: str, reached: np.ndarray, new: np.ndarray, longest: int) -> Iterator[tuple]:
+    """(size, words, at, keys, is_fresh) for the words of a block and then for phrases of each length.
+
+    ``at`` is where in ``words`` they begin. Longer phrases are those whose parts without the last and without the first
+    word have both reached the least count; a fresh one has a new part.
+    """
     words = [w for w in data.replace(BREAK, b" \n ").split(b" ") if w]
     codes, distinct = pd.factorize(np.array(words, dtype=object))
     if not len(codes):
-        return []
-    breaks = np.array([w == BREAK for w in distinct])
+        return
+    inside = np.array([w != BREAK for w in distinct])[codes]
     single = _word_hashes(distinct, lang)[codes]
-    inside = ~breaks[codes]
-    rows = []
-    if count_words:
-        counts = np.bincount(codes)
-        rows = [(lang, w.decode(), 1, int(n)) for w, n in zip(distinct, counts) if w != BREAK]
-        rows.append((lang, "", 0, int(inside.sum())))
-    # Phrases of one length that begin at ``at``: their hashes and exact numbers within the block.
-    at, hashes, number = np.flatnonzero(inside), single[inside], codes[inside].astype(np.int64)
+    at, keys = np.flatnonzero(inside), single[inside]
+    yield 1, words, at, keys, np.ones(len(at), bool)
     for size in range(2, longest + 1):
-        common = _passes(hashes, reached)
-        at, hashes, number = at[common], hashes[common], number[common]
-        if len(at) < 2:
-            break
+        common = _passes(keys, reached)
+        at, keys = at[common], keys[common]
         follows = np.flatnonzero(at[1:] == at[:-1] + 1)
-        to_count = _passes(hashes, new)
-        to_count = to_count[follows] | to_count[follows + 1]
-        at, last = at[follows], at[follows] + size - 1
-        hashes, number = _longer(hashes[follows], single[last]), number[follows] * len(distinct) + codes[last]
-        _, first, number, n = np.unique(number, return_index=True, return_inverse=True, return_counts=True)
-        rows += [(lang, b" ".join(words[at[k]:at[k] + size]).decode(), size, int(m))
-                 for k, m, wanted in zip(first, n, to_count[first]) if wanted]
-    return rows
+        if not len(follows):
+            return
+        fresh = _passes(keys, new)
+        fresh = fresh[follows] | fresh[follows + 1]
+        at = at[follows]
+        keys = _longer(keys[follows], single[at + size - 1])
+        yield size, words, at, keys, fresh
+
+
+def _texts_by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        for lang, group in batch.groupby("lang"):
+            for block in _blocks(group["text"]):
+                yield lang, block
+
+
+def _opened(filters: Broadcast) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(bits), np.uint64) for bits in filters.value]
 
 
 def scan_shard(shard: DataFrame, count_words: bool, filters: Broadcast, longest: int = LONGEST) -> DataFrame:
-    """(lang, phrase, words, n) over a shard of (lang, text); phrases that filters let pass by chance may be among them."""
+    """(key, words, found): how often the phrases to count occur in a shard of (lang, text), in several rows each."""
+    def summed(held: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+        for size in sorted({size for size, _, _ in held}):
+            keys, at = np.unique(np.concatenate([k for s, k, _ in held if s == size]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n for s, _, n in held if s == size])).astype(np.int64)
+            yield pd.DataFrame({"key": keys.view(np.int64), "words": np.full(len(keys), size, np.int32), "found": n})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reached, new = _opened(filters)
+        held, rows = [], 0
+        for lang, block in _texts_by_language(batches):
+            for size, _, _, keys, fresh in phrases(block, lang, reached, new, longest):
+                if size > 1 or count_words:
+                    held.append((size, *np.unique(keys[fresh], return_counts=True)))
+                    rows += len(held[-1][1])
+            if rows > HELD_PHRASES:
+                yield from summed(held)
+                held, rows = [], 0
+        yield from summed(held)
+
+    return shard.mapInPandas(count, "key long, words int, found long")
+
+
+def spelled_out(texts: DataFrame, filters: Broadcast, longest: int = LONGEST) -> DataFrame:
+    """(lang, phrase, words, n) over (lang, text) of all phrases that pass the filter; the empty one counts all words."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, new = (np.frombuffer(zlib.decompress(bits), np.uint64) for bits in filters.value)
-        for batch in batches:
-            for lang, group in batch.groupby("lang"):
-                for block in _blocks(group["text"]):
-                    rows = count_block(block, lang, count_words, known, new, longest)
-                    yield pd.DataFrame(rows, columns=["lang", "phrase", "words", "n"])
+        reached, new = _opened(filters)
+        for lang, block in _texts_by_language(batches):
+            rows = []
+            for size, words, at, keys, _ in phrases(block, lang, reached, new, longest):
+                if size == 1:
+                    rows.append((lang, "", 0, len(at)))
+                chosen = _passes(keys, reached)
+                _, first, n = np.unique(keys[chosen], return_index=True, return_counts=True)
+                rows += [(lang, b" ".join(words[a:a + size]).decode(), size, m)
+                         for a, m in zip(at[chosen][first].tolist(), n.tolist())]
+            yield pd.DataFrame(rows, columns=["lang", "phrase", "words", "n"])
 
-    return shard.mapInPandas(count, COUNTED).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return texts.mapInPandas(count, COUNTED).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST, shards: int = SHARDS) -> DataFrame:
     """(lang, phrase, words, n) of every phrase of up to ``longest`` words that occurs ``least`` times in its language.
 
-    The empty phrase counts all words of a language. A null language is 'und', a null text is empty.
+    The empty phrase counts all words of a language. A null language is 'und', a null text is empty. ``shards`` is 62 at most.
     """
     spark, folder = docs.sparkSession, output_dir(docs.sparkSession, "phrase_counts")
     dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text",
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"))
     dealt.write.partitionBy("shard").parquet(f"{folder}/shards")
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
-    totals, step = spark.createDataFrame([], f"{COUNTED}, start int, reached int"), 0
+    # seen has a bit for each shard that n covers; last is the latest scan that found the phrase.
+    state = "key long, words int, n long, seen long, last int, reached int"
+    totals, step = spark.createDataFrame([], state), 0
     while True:
-        reached = totals.where("reached is not null and words > 0").withColumn("is_new", F.col("reached") >= step - shards)
-        if step >= shards and reached.where(F.col("is_new") & (F.col("words") < longest)).isEmpty():
-            return totals.where(F.col("n") >= least).select("lang", "phrase", "words", "n")
+        reached = totals.where("reached is not null").withColumn("is_new", F.col("reached") >= step - shards)
+        ended = step >= shards and reached.where(F.col("is_new") & (F.col("words") < longest)).isEmpty()
         filters = spark.sparkContext.broadcast(phrase_filters(reached))
-        found = scan_shard(texts.where(F.col("shard") == step % shards).drop("shard"), step < shards, filters, longest)
-        counted = found.where("words < 2").withColumn("start", F.lit(0))
-        if step:
-            # A longer phrase starts in the scan after the later of its two parts has reached the least count.
-            parts = reached.select("lang", F.col("phrase").alias("part"), F.col("reached").alias("since"))
-            longer = found.where("words > 1").withColumn("first", F.expr("substring_index(phrase, ' ', words - 1)")).withColumn(
-                "second", F.expr("substring(phrase, instr(phrase, ' ') + 1)"))
-            longer = longer.join(parts.select("lang", F.col("part").alias("first"), F.col("since").alias("since_first")), ["lang", "first"])
-            longer = longer.join(parts.select("lang", F.col("part").alias("second"), F.col("since").alias("since_second")), ["lang", "second"])
-            start = F.greatest("since_first", "since_second") + 1
-            counted = counted.unionByName(longer.withColumn("start", start).where(F.col("start") > step - shards).select(counted.columns))
-        both = totals.unionByName(counted.withColumn("reached", F.lit(None).cast("int")))
-        now = both.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"), F.min("start").alias("start"), F.min("reached").alias("reached"))
-        now = now.withColumn("reached", F.coalesce("reached", F.when(F.col("n") >= least, step)))
-        totals = spark.read.parquet(write_table(now.where((F.col("n") >= least) | (F.col("start") + shards - 1 > step)), f"{folder}/totals/{step}"))
+        if ended:
+            counted = spelled_out(texts.drop("shard"), filters, longest).where((F.col("n") >= least) | (F.col("words") == 0))
+            return spark.read.parquet(write_table(counted, f"{folder}/counts"))
+        shard = step % shards
+        found = scan_shard(texts.where(F.col("shard") == shard).drop("shard"), step < shards, filters, longest)
+        both = totals.withColumn("found", F.lit(0)).unionByName(found, allowMissingColumns=True)
+        now = both.groupBy("key", "words").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.max("seen"), F.lit(0)).alias("seen"),
+            F.max("last").alias("last"), F.max("reached").alias("reached"), F.sum("found").alias("found"))
+        is_found, bit = F.col("found") > 0, F.lit(1 << shard).cast("long")
+        now = now.select(
+            "key", "words", F.when(F.col("seen").bitwiseAND(bit) == 0, F.col("n") + F.col("found")).otherwise(F.col("n")).alias("n"),
+            F.when(is_found, F.col("seen").bitwiseOR(bit)).otherwise(F.col("seen")).alias("seen"),
+            F.when(is_found, F.lit(step)).otherwise(F.col("last")).alias("last"), "reached")
+        now = now.withColumn("reached", F.coalesce("reached", F.when(F.col("n") >= least, F.lit(step))))
+        pending = (F.col("seen") != (1 << shards) - 1) & (F.col("last") > step - shards + 1)
+        totals = spark.read.parquet(write_table(now.where(F.col("reached").isNotNull() | pending), f"{folder}/totals/{step}"))
         filters.destroy()
         step += 1
 
@@ -186,7 +225,8 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = LONGEST, top:
     """
     counts = phrase_counts(docs, least, longest, shards)
     phrases = counts.where("words > 1").withColumn("w", F.split("phrase", " "))
-    inner = F.expr("flatten(transform(sequence(2, words - 1), k -> transform(sequence(1, words - k + 1), i -> array_join(slice(w, i, k), ' '))))")
+    inner = F.expr("flatten(transform(sequence(2, words - 1), k -> transform(sequence(1, words - k + 1), "
+                   "i -> array_join(slice(w, i, k), ' '))))")
     longer = phrases.where("words > 2").select("lang", F.explode(inner).alias("phrase"), F.col("n").alias("longer")).groupBy(
         "lang", "phrase").agg(F.max("longer").alias("longer"))
     kept = phrases.join(longer, ["lang", "phrase"], "left").where(f"longer is null or 100 * longer < {absorbed} * n")
