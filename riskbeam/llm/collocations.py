@@ -5,8 +5,8 @@ Words are counted from the first scan on; a longer phrase as soon as both phrase
 without its first word have reached the least count. Every phrase is counted for one full cycle of shards, whichever
 it starts with, and no phrase is counted that can't reach the least count.
 
-While they are counted, phrases are 64-bit keys, as most of them turn out to be rare. A last scan spells out those that
-reached the least count and counts them exactly.
+While they are counted, phrases are 64-bit keys, as most of them turn out to be rare. Those that reached the least count
+are spelled out at the end.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ BLOCK_BYTES = 2_000_000
 FILTER_BITS = 26
 #: Counts that a worker sums up before it hands them on.
 HELD_PHRASES = 2_000_000
+#: One block in so many is searched first for the words of the frequent phrases.
+SPELLED_FIRST = 16
 COUNTED = "lang string, phrase string, words int, n long"
 
 BREAK = b"\n"
@@ -97,20 +99,27 @@ def _blocks(texts) -> Iterator[bytes]:
     yield BREAK.join(joined)
 
 
-def phrases(data: bytes, lang: str, reached: np.ndarray, new: np.ndarray, longest: int) -> Iterator[tuple]:
-    """(size, words, at, keys, is_fresh) for the words of a block and then for phrases of each length.
+def _encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(lang, distinct, codes, shard) of each block: its distinct words between blanks, and its text as their numbers."""
+    for batch in batches:
+        for (lang, shard), group in batch.groupby(["lang", "shard"]):
+            for block in _blocks(group["text"]):
+                codes, distinct = pd.factorize(np.array([w for w in block.replace(BREAK, b" \n ").split(b" ") if w], dtype=object))
+                if len(codes):
+                    yield pd.DataFrame({"lang": [lang], "distinct": [b" ".join(distinct)],
+                                        "codes": [codes.astype(np.int32).tobytes()], "shard": [shard]})
+
 
-    ``at`` is where in ``words`` they begin. Longer phrases are those whose parts without the last and without the first
+def phrases(distinct: np.ndarray, codes: np.ndarray, lang: str, reached: np.ndarray, new: np.ndarray, longest: int) -> Iterator[tuple]:
+    """(size, at, keys, is_fresh) for the words of a block and then for phrases of each length.
+
+    ``at`` is where in ``codes`` they begin. Longer phrases are those whose parts without the last and without the first
     word have both reached the least count; a fresh one has a new part.
     """
-    words = [w for w in data.replace(BREAK, b" \n ").split(b" ") if w]
-    codes, distinct = pd.factorize(np.array(words, dtype=object))
-    if not len(codes):
-        return
     inside = np.array([w != BREAK for w in distinct])[codes]
     single = _word_hashes(distinct, lang)[codes]
     at, keys = np.flatnonzero(inside), single[inside]
-    yield 1, words, at, keys, np.ones(len(at), bool)
+    yield 1, at, keys, np.ones(len(at), bool)
     for size in range(2, longest + 1):
         common = _passes(keys, reached)
         at, keys = at[common], keys[common]
@@ -121,14 +130,13 @@ def phrases(data: bytes, lang: str, reached: np.ndarray, new: np.ndarray, longes
         fresh = fresh[follows] | fresh[follows + 1]
         at = at[follows]
         keys = _longer(keys[follows], single[at + size - 1])
-        yield size, words, at, keys, fresh
+        yield size, at, keys, fresh
 
 
-def _texts_by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+def _stored_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for lang, group in batch.groupby("lang"):
-            for block in _blocks(group["text"]):
-                yield lang, block
+        for lang, distinct, codes in batch[["lang", "distinct", "codes"]].itertuples(index=False):
+            yield lang, np.array(distinct.split(b" "), dtype=object), np.frombuffer(codes, np.int32)
 
 
 def _opened(filters: Broadcast) -> list[np.ndarray]:
@@ -136,7 +144,7 @@ def _opened(filters: Broadcast) -> list[np.ndarray]:
 
 
 def scan_shard(shard: DataFrame, count_words: bool, filters: Broadcast, longest: int = LONGEST) -> DataFrame:
-    """(key, words, found): how often the phrases to count occur in a shard of (lang, text), in several rows each."""
+    """(key, words, found): how often the phrases to count occur in a shard of encoded blocks, in several rows each."""
     def summed(held: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
         for size in sorted({size for size, _, _ in held}):
             keys, at = np.unique(np.concatenate([k for s, k, _ in held if s == size]), return_inverse=True)
@@ -146,8 +154,8 @@ def scan_shard(shard: DataFrame, count_words: bool, filters: Broadcast, longest:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reached, new = _opened(filters)
         held, rows = [], 0
-        for lang, block in _texts_by_language(batches):
-            for size, _, _, keys, fresh in phrases(block, lang, reached, new, longest):
+        for lang, distinct, codes in _stored_blocks(batches):
+            for size, _, keys, fresh in phrases(distinct, codes, lang, reached, new, longest):
                 if size > 1 or count_words:
                     held.append((size, *np.unique(keys[fresh], return_counts=True)))
                     rows += len(held[-1][1])
@@ -159,22 +167,34 @@ def scan_shard(shard: DataFrame, count_words: bool, filters: Broadcast, longest:
     return shard.mapInPandas(count, "key long, words int, found long")
 
 
-def spelled_out(texts: DataFrame, filters: Broadcast, longest: int = LONGEST) -> DataFrame:
-    """(lang, phrase, words, n) over (lang, text) of all phrases that pass the filter; the empty one counts all words."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def spelled_out(blocks: DataFrame, filters: Broadcast, longest: int = LONGEST) -> DataFrame:
+    """(key, lang, phrase) of phrases in encoded blocks that pass the filter of new ones, once for each task at least."""
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reached, new = _opened(filters)
-        for lang, block in _texts_by_language(batches):
-            rows = []
-            for size, words, at, keys, _ in phrases(block, lang, reached, new, longest):
-                if size == 1:
-                    rows.append((lang, "", 0, len(at)))
-                chosen = _passes(keys, reached)
-                _, first, n = np.unique(keys[chosen], return_index=True, return_counts=True)
-                rows += [(lang, b" ".join(words[a:a + size]).decode(), size, m)
-                         for a, m in zip(at[chosen][first].tolist(), n.tolist())]
-            yield pd.DataFrame(rows, columns=["lang", "phrase", "words", "n"])
+        done = np.empty(0, np.uint64)
+        for lang, distinct, codes in _stored_blocks(batches):
+            for size, at, keys, _ in phrases(distinct, codes, lang, reached, new, longest):
+                chosen = _passes(keys, new)
+                keys, first = np.unique(keys[chosen], return_index=True)
+                fresh = ~np.isin(keys, done, assume_unique=True)
+                keys, at = keys[fresh], at[chosen][first[fresh]]
+                spelled = [b" ".join(distinct[codes[a:a + size]]).decode() for a in at.tolist()]
+                rows = zip(keys.view(np.int64).tolist(), [lang] * len(keys), spelled)
+                yield pd.DataFrame(rows, columns=["key", "lang", "phrase"])
+                done = np.concatenate([done if len(done) < HELD_PHRASES else done[:0], keys])
+
+    return blocks.mapInPandas(spell, "key long, lang string, phrase string").groupBy("key").agg(
+        F.min(F.struct("lang", "phrase")).alias("p")).select("key", "p.*")
+
+
+def all_words(blocks: DataFrame) -> DataFrame:
+    """(lang, phrase, words, n): the number of all words of each language, under the empty phrase."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, distinct, codes in _stored_blocks(batches):
+            n = len(codes) - int(np.array([w == BREAK for w in distinct])[codes].sum())
+            yield pd.DataFrame([(lang, "", 0, n)], columns=["lang", "phrase", "words", "n"])
 
-    return texts.mapInPandas(count, COUNTED).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return blocks.mapInPandas(count, COUNTED).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST, shards: int = SHARDS) -> DataFrame:
@@ -185,20 +205,20 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST, sha
     spark, folder = docs.sparkSession, output_dir(docs.sparkSession, "phrase_counts")
     dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text",
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"))
-    dealt.write.partitionBy("shard").parquet(f"{folder}/shards")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
+    encoded = "lang string, distinct binary, codes binary, shard int"
+    dealt.mapInPandas(_encoded, encoded).write.partitionBy("shard").parquet(f"{folder}/shards")
+    blocks = spark.read.schema(encoded).parquet(f"{folder}/shards")
     # seen has a bit for each shard that n covers; last is the latest scan that found the phrase.
     state = "key long, words int, n long, seen long, last int, reached int"
     totals, step = spark.createDataFrame([], state), 0
     while True:
         reached = totals.where("reached is not null").withColumn("is_new", F.col("reached") >= step - shards)
         ended = step >= shards and reached.where(F.col("is_new") & (F.col("words") < longest)).isEmpty()
-        filters = spark.sparkContext.broadcast(phrase_filters(reached))
         if ended:
-            counted = spelled_out(texts.drop("shard"), filters, longest).where((F.col("n") >= least) | (F.col("words") == 0))
-            return spark.read.parquet(write_table(counted, f"{folder}/counts"))
+            break
+        filters = spark.sparkContext.broadcast(phrase_filters(reached))
         shard = step % shards
-        found = scan_shard(texts.where(F.col("shard") == shard).drop("shard"), step < shards, filters, longest)
+        found = scan_shard(blocks.where(F.col("shard") == shard).drop("shard"), step < shards, filters, longest)
         both = totals.withColumn("found", F.lit(0)).unionByName(found, allowMissingColumns=True)
         now = both.groupBy("key", "words").agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.max("seen"), F.lit(0)).alias("seen"),
@@ -213,6 +233,17 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST, sha
         totals = spark.read.parquet(write_table(now.where(F.col("reached").isNotNull() | pending), f"{folder}/totals/{step}"))
         filters.destroy()
         step += 1
+    # Few blocks hold most frequent phrases; the others are searched for the rest only.
+    few, missing, spelled = F.pmod(F.xxhash64("codes"), F.lit(SPELLED_FIRST)) == 0, reached, []
+    for part, chosen in (("few", few), ("rest", ~few)):
+        marked = reached.select("key").join(missing.select("key", F.lit(True).alias("m")), "key", "left")
+        filters = spark.sparkContext.broadcast(phrase_filters(marked.select("key", F.col("m").isNotNull().alias("is_new"))))
+        found = spelled_out(blocks.where(chosen), filters, longest)
+        spelled.append(spark.read.parquet(write_table(missing.select("key", "words", "n").join(found, "key"), f"{folder}/{part}")))
+        missing = missing.join(spelled[-1], "key", "left_anti")
+        filters.destroy()
+    counted = spelled[0].unionByName(spelled[1]).select("lang", "phrase", "words", "n").unionByName(all_words(blocks))
+    return spark.read.parquet(write_table(counted, f"{folder}/counts"))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = LONGEST, top: int = 2000, absorbed: int = 100,
