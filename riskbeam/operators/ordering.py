@@ -1,11 +1,9 @@
 """Global order without a single partition: row numbers, positional cuts and running sums.
 
-A plain ``row_number().over(Window.orderBy(...))`` moves every row into one task. Here a small sample of
-the sort key fixes bucket boundaries on the driver (whole key tuples, so ties on the first column are
-split by the next). Each row's bucket is a pure function of its key, rows are numbered inside their
-bucket, and a table with one row per bucket gives each bucket its starting offset. The result is exact
-and deterministic for a unique sort key: the sample only affects how evenly work is spread, never the
-numbers, so a recomputed task after an executor loss gives the same answer.
+A plain ``row_number().over(Window.orderBy(...))`` moves every row into one task. Here rows are sorted into
+ranges of the key, numbered inside their range, and a table with one row per range gives each its starting
+offset. The result is exact and deterministic for a unique sort key: where the ranges are cut only affects
+how evenly work is spread, never the numbers.
 """
 
 from __future__ import annotations
@@ -13,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskbeam.sources.tables import KEY, TIME
+from riskbeam.session import output_dir
+from riskbeam.sources.tables import KEY, TIME, write_table
 
 _BUCKET = "_rb_bucket"
+_PLACE = "_rb_place"
 SAMPLE_PER_BUCKET = 40
 #: Groups up to which their sizes are broadcast, so that a few large classes don't shuffle the table on their label.
 BROADCAST_GROUPS = 100_000
@@ -82,27 +82,30 @@ def row_index(df: DataFrame, order_by, out: str = "row_idx", total: str | None =
               num_partitions: int | None = None) -> DataFrame:
     """Numbers rows 0..n-1 in ``order_by`` order (column names; the key must be unique).
 
-    With ``total`` set, the row count n is added as a column of that name.
+    With ``total`` set, the row count n is added as a column of that name. Rows are sorted into ranges by one
+    shuffle and written to the shared folder with their place in it. So ``df`` is evaluated twice, to sample where ranges
+    end and to sort, and the numbers stay as they are when a task is repeated.
     """
     order_by = list(order_by)
-    n_parts = _partitions(df, num_partitions)
-    bucketed = df.withColumn(_BUCKET, key_buckets(df, order_by, n_parts))
-    # One row per bucket: a bounded table, safe to broadcast whatever the data size.
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rb_n"))
+    spark = df.sparkSession
+    # The id holds the number of the partition above its lower 33 bits, and the row's position within it below.
+    ranges = df.repartitionByRange(_partitions(df, num_partitions), *order_by).sortWithinPartitions(*order_by)
+    path = write_table(ranges.withColumn(_PLACE, F.monotonically_increasing_id()), output_dir(spark, "row_index"))
+    placed = spark.read.parquet(path).withColumn(_BUCKET, F.shiftright(_PLACE, 33))
+    # One row per partition: a bounded table, safe to broadcast whatever the data size.
+    counts = placed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rb_n"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _BUCKET,
         F.coalesce(F.sum("_rb_n").over(before), F.lit(0)).alias("_rb_offset"),
         F.sum("_rb_n").over(Window.partitionBy()).alias("_rb_total"),
     )
-    inside = Window.partitionBy(_BUCKET).orderBy(*order_by)
-    local = bucketed.repartitionByRange(n_parts, _BUCKET).withColumn(
-        "_rb_local", F.row_number().over(inside) - 1)
-    out_df = local.join(F.broadcast(offsets), on=_BUCKET, how="inner").withColumn(
-        out, (F.col("_rb_offset") + F.col("_rb_local")).cast("bigint"))
+    position = F.col(_PLACE) - F.shiftleft(_BUCKET, 33)
+    out_df = placed.join(F.broadcast(offsets), on=_BUCKET, how="inner").withColumn(
+        out, (F.col("_rb_offset") + position).cast("bigint"))
     if total:
         out_df = out_df.withColumn(total, F.col("_rb_total").cast("bigint"))
-    return out_df.drop(_BUCKET, "_rb_local", "_rb_offset", "_rb_total")
+    return out_df.drop(_BUCKET, _PLACE, "_rb_offset", "_rb_total")
 
 
 def time_index(df: DataFrame, time: str = TIME, key: str = KEY, out: str = "row_idx",

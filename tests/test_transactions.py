@@ -97,3 +97,16 @@ def test_row_index_splits_tied_times(spark):
     got = ordering.time_index(df).orderBy("row_idx").select("TransactionID").collect()
     want = sorted(rows, key=lambda r: (r[1], r[0]))
     assert [r[0] for r in got] == [r[0] for r in want]
+
+
+def test_row_index_evaluates_its_input_twice(spark):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            evaluated.add(len(rows))
+            yield rows
+
+    df = spark.range(1_000).mapInPandas(counted, "id long")
+    got = ordering.row_index(df, ["id"], total="n").where("row_idx = id and n = 1000")
+    assert got.count() == 1_000 and evaluated.value <= 2_000
