@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from riskbeam.operators import ordering, profile
-from riskbeam.plans import monitoring
+from riskbeam.plans import evaluation, monitoring
 
 
 def test_clipped_histogram_ignores_nulls(spark):
@@ -26,3 +28,19 @@ def test_group_index_is_the_same_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(ordering, "BROADCAST_GROUPS", 0)
     assert sorted(ordering.group_row_index(df, ["label"], ["id"]).collect()) == want
     assert [r["rank_in_group"] for r in want if r["label"]] == list(range(17))
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [
+    evaluation.business_cost_by_model,
+])
+def test_labels_are_not_broadcast_to_the_scores(spark, tmp_path, job):
+    spark.createDataFrame([(i, i % 2, i) for i in range(8)], "TransactionID long, isFraud int, TransactionDT long").write.parquet(
+        f"{tmp_path}/card_txn.parquet")
+    spark.createDataFrame([(i, "m", i / 8) for i in range(8)], "TransactionID long, model string, score double").write.parquet(
+        f"{tmp_path}/txn_scores.parquet")
+    plan = _plan(job(spark, str(tmp_path)))
+    assert "SortMergeJoin [TransactionID" in plan and "BroadcastHashJoin [TransactionID" not in plan
