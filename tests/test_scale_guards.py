@@ -37,6 +37,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("job", [
     evaluation.business_cost_by_model,
     evaluation.cheapest_threshold,
+    evaluation.class_report,
 ])
 def test_labels_are_not_broadcast_to_the_scores(spark, tmp_path, job):
     spark.createDataFrame([(i, i % 2, i) for i in range(8)], "TransactionID long, isFraud int, TransactionDT long").write.parquet(
