@@ -39,6 +39,7 @@ def _plan(df) -> str:
     evaluation.cheapest_threshold,
     evaluation.class_report,
     evaluation.evaluate_registered_models,
+    evaluation.roc_curve_points,
 ])
 def test_labels_are_not_broadcast_to_the_scores(spark, tmp_path, job):
     spark.createDataFrame([(i, i % 2, i) for i in range(8)], "TransactionID long, isFraud int, TransactionDT long").write.parquet(
