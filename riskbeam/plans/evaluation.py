@@ -218,10 +218,9 @@ FROM c LEFT JOIN auc USING (model, ProductCD)
 def best_model_by_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranks models by AUC on the transactions that every model has scored."""
     scored = scored_rows(spark, base_dir)
-    n_models = scored.select(F.countDistinct("model").alias("m"))
-    per_tx = scored.groupBy(KEY).agg(F.countDistinct("model").alias("k"))
-    common = per_tx.join(F.broadcast(n_models), F.col("k") == F.col("m")).select(KEY)
-    shared = scored.join(common, KEY, "left_semi")
+    n_models = scored.select("model").distinct().count()
+    models = F.size(F.collect_set("model").over(Window.partitionBy(KEY)))
+    shared = scored.withColumn("_models", models).where(F.col("_models") == n_models).drop("_models")
     counts = shared.groupBy("model").agg(F.count(F.lit(1)).alias("rows"))
     ranked = counts.join(ev.roc_auc(shared, ["model"]), "model", "left")
     w = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("model"))

@@ -41,6 +41,7 @@ def _plan(df) -> str:
     evaluation.evaluate_registered_models,
     evaluation.roc_curve_points,
     evaluation.pr_curve_points,
+    evaluation.best_model_by_auc,
 ])
 def test_labels_are_not_broadcast_to_the_scores(spark, tmp_path, job):
     spark.createDataFrame([(i, i % 2, i) for i in range(8)], "TransactionID long, isFraud int, TransactionDT long").write.parquet(
