@@ -47,8 +47,8 @@ def fit_medians(df: DataFrame, cols, exact: bool = True, accuracy: int = 10000)
     if not cols:
         return {}
     if not exact:
-        row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
-        return {c: row[f"_m{i}"] for i, c in enumerate(cols)}
+        found = _cells(df, cols, "double").groupBy("place").agg(F.percentile_approx("value", 0.5, accuracy).alias("median")).collect()
+        return dict.fromkeys(cols) | {cols[r["place"]]: r["median"] for r in found}
     path = write_table(_cells(df, cols, "double").groupBy("place", "value").agg(F.count("value").alias("n")),
                        f"{output_dir(df.sparkSession, 'medians')}/counts")
     counts = df.sparkSession.read.parquet(path)

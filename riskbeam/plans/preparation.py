@@ -90,15 +90,14 @@ def impute_median_approx(spark: SparkSession, base_dir: str, accuracy: int = 100
     """Numeric NULLs of transactions filled by a sketch median within 1/accuracy rank error."""
     tx = transactions(spark, base_dir)
     cols = numeric_columns(tx, exclude=(KEY, LABEL, TIME))
-    medians = prepare.fit_medians(tx, cols, exact=False, accuracy=accuracy)
-    filled = prepare.fill(tx.select(KEY, LABEL, TIME, *cols), medians)
-    written = _written(filled, spark, "impute_median_approx", "imputed")
-    flags = tx.select(KEY, *[F.col(c).isNull().alias(c) for c in cols])
-    values = written.select(KEY, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])))
-    nulls = flags.select(KEY, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("filled")) for c in cols])))
-    return values.join(nulls, [KEY, "column_name"]).select(KEY, "column_name", "filled", "value")
+    distinct = _written(tx.select(KEY, LABEL, TIME, *cols), spark, "impute_median_approx", "distinct")
+    medians = prepare.fit_medians(distinct, cols, exact=False, accuracy=accuracy)
+    write_table(prepare.fill(distinct, medians), f"{output_dir(spark, 'impute_median_approx')}/imputed")
+    # A cell and whether it was filled come from the same row, so cells aren't joined.
+    filled = [F.coalesce(F.col(c), F.lit(medians[c]).cast(distinct.schema[c].dataType)).cast("double") for c in cols]
+    return distinct.select(KEY, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("filled"), value.alias("value"))
+        for c, value in zip(cols, filled)])))
 
 
 def temporal_halves(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskbeam.operators import ordering, profile
-from riskbeam.plans import evaluation, monitoring
+from riskbeam.plans import evaluation, monitoring, preparation
 
 
 def test_clipped_histogram_ignores_nulls(spark):
@@ -50,3 +50,13 @@ def test_labels_are_not_broadcast_to_the_scores(spark, tmp_path, job):
         f"{tmp_path}/txn_scores.parquet")
     plan = _plan(job(spark, str(tmp_path)))
     assert "SortMergeJoin [TransactionID" in plan and "BroadcastHashJoin [TransactionID" not in plan
+
+
+def test_approximate_medians_fill_cells_without_a_join(spark, tmp_path):
+    rows = [(1, 0, 10, 5.0, None), (2, 1, 20, None, None), (3, 0, 30, 7.0, None), (3, 0, 30, 7.0, None), (4, 0, 40, 9.0, None)]
+    spark.createDataFrame(rows, "TransactionID long, isFraud int, TransactionDT long, a double, b int").write.parquet(f"{tmp_path}/card_txn.parquet")
+    cells = preparation.impute_median_approx(spark, str(tmp_path))
+    assert "Join" not in _plan(cells)
+    got = {(r["TransactionID"], r["column_name"]): (r["filled"], r["value"]) for r in cells.collect()}
+    assert got == {(1, "a"): (False, 5.0), (2, "a"): (True, 7.0), (3, "a"): (False, 7.0), (4, "a"): (False, 9.0)} | {
+        (i, "b"): (True, None) for i in (1, 2, 3, 4)}
