@@ -6,6 +6,7 @@ import pytest
 
 from riskbeam.operators import ordering, profile
 from riskbeam.plans import evaluation, monitoring, preparation
+from riskbeam.sources.tables import distinct_rows
 
 
 def test_clipped_histogram_ignores_nulls(spark):
@@ -60,3 +61,10 @@ def test_approximate_medians_fill_cells_without_a_join(spark, tmp_path):
     got = {(r["TransactionID"], r["column_name"]): (r["filled"], r["value"]) for r in cells.collect()}
     assert got == {(1, "a"): (False, 5.0), (2, "a"): (True, 7.0), (3, "a"): (False, 7.0), (4, "a"): (False, 9.0)} | {
         (i, "b"): (True, None) for i in (1, 2, 3, 4)}
+
+
+def test_replays_are_dropped_without_an_aggregate_for_each_column(spark):
+    rows = [(1, "a", float("nan")), (1, "a", float("nan")), (2, None, 2.0), (3, "c", 3.0), (3, "c", 3.0)]
+    distinct = distinct_rows(spark.createDataFrame(rows, "TransactionID long, a string, b double"))
+    assert "first(" not in _plan(distinct)
+    assert sorted(map(tuple, distinct.collect())) == [(1, "a", None), (2, None, 2.0), (3, "c", 3.0)]
