@@ -23,20 +23,35 @@ def _class_rank(df: DataFrame, label: str, seed: int, salt: str, key: str) -> Da
     return group_row_index(hashed, [label], ["_rb_h", key], out="_rb_rank", size="_rb_class_n").drop("_rb_h")
 
 
+def _first_of_class(df: DataFrame, wanted, label: str, seed: int, salt: str, key: str, out: str) -> DataFrame:
+    """Marks the first ``wanted`` rows of each class in the order of the keyed hash.
+
+    Only keys and labels are numbered. The place at which a class is cut then tells for each row on which side it is, so
+    the other columns are neither sorted nor shuffled.
+    """
+    place = F.struct(keyed_hash(salt, seed, F.col(key)).alias("hash"), F.col(key).alias("key"))
+    inside = F.col("_rb_rank") < wanted
+    cuts = _class_rank(df.select(key, label), label, seed, salt, key).groupBy(label).agg(
+        F.max(F.when(inside, place)).alias("_rb_last"), F.min(F.when(~inside, place)).alias("_rb_next"))
+    rows = cuts.collect()  # one per class
+    if any(r["_rb_last"] is not None and r["_rb_last"] == r["_rb_next"] for r in rows):
+        # A class is cut between rows of one key, which only a number for each row tells apart.
+        return _class_rank(df, label, seed, salt, key).withColumn(out, inside).drop("_rb_rank", "_rb_class_n")
+    cuts = F.broadcast(df.sparkSession.createDataFrame(rows, cuts.schema).drop("_rb_next"))
+    return df.join(cuts, label).select(*df.columns, F.coalesce(place <= F.col("_rb_last"), F.lit(False)).alias(out))
+
+
 def stratified_split(df: DataFrame, label: str = LABEL, test: float = 0.2, seed: int = 42, key: str = KEY,
                      out: str = "is_test") -> DataFrame:
     """Marks exactly round(test x n_c) rows of each class c (half rounds up) as held out."""
-    ranked = _class_rank(df, label, seed, "split", key)
-    return ranked.withColumn(out, F.col("_rb_rank") < half_up(F.col("_rb_class_n") * F.lit(test))).drop(
-        "_rb_rank", "_rb_class_n")
+    return _first_of_class(df, half_up(F.col("_rb_class_n") * F.lit(test)), label, seed, "split", key, out)
 
 
 def undersample(df: DataFrame, label: str = LABEL, seed: int = 42, key: str = KEY) -> DataFrame:
     """Keeps every row of the smaller class and as many rows of the larger one, without replacement."""
-    ranked = _class_rank(df, label, seed, "undersample", key)
     # Class sizes are one number per class; the smallest comes back to the driver as a literal.
     smallest = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).agg(F.min("n")).first()[0] or 0
-    return ranked.where(F.col("_rb_rank") < F.lit(smallest)).drop("_rb_rank", "_rb_class_n")
+    return _first_of_class(df, F.lit(smallest), label, seed, "undersample", key, "_rb_kept").where("_rb_kept").drop("_rb_kept")
 
 
 def sample_n(df: DataFrame, n: int, seed: int = 42, key: str = KEY) -> DataFrame:

@@ -76,6 +76,19 @@ def test_undersample_balances(spark):
     assert counts == {0: 10, 1: 10}
 
 
+def test_undersample_moves_keys_only(spark):
+    df = spark.createDataFrame([(i, int(i < 10), "x") for i in range(100)], "TransactionID long, isFraud int, other string")
+    plan = sampling.undersample(df)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_split_and_undersample_cut_between_equal_keys(spark):
+    df = spark.createDataFrame([(i // 10, int(i < 30)) for i in range(100)], "TransactionID long, isFraud int")
+    counts = {(r["isFraud"], r["is_test"]): r["count"] for r in sampling.stratified_split(df).groupBy("isFraud", "is_test").count().collect()}
+    assert counts == {(0, True): 14, (0, False): 56, (1, True): 6, (1, False): 24}
+    assert {r["count"] for r in sampling.undersample(df).groupBy("isFraud").count().collect()} == {30}
+
+
 def test_windows_drop_remainder(spark):
     df = spark.createDataFrame([(i, i) for i in range(30)], "TransactionID long, TransactionDT long")
     w = ordering.equal_count_windows(ordering.time_index(df, total="n"), 12, 2)
