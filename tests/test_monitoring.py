@@ -128,3 +128,12 @@ def test_daily_report_agrees_with_gauges(spark, sf0001):
     ticks = plans.gauge_samples(spark, sf0001).where("gauge != 'precision' and value is not null")
     want = {r["gauge"]: 10 * r["count"] for r in ticks.groupBy("gauge").count().collect()}
     assert got.pop("latency_p95") > 0 and got == want
+
+
+def test_filtered_requests_are_parsed_once(spark):
+    # Made-up request bodies for the test.
+    df = spark.createDataFrame([(1, '{"features": {"card1": 7}}'), (2, "no json")], "id int, body string")
+    accepted = parse_requests(df, ["card1", "C1"]).where("error_type is null and card1 > 0")
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.replace("_", "").count("parsejson") == 1
+    assert [(r["id"], r["card1"]) for r in accepted.collect()] == [(1, 7.0)]
