@@ -11,6 +11,7 @@ document says. A fingerprint is the set of a text's chains; two texts are as ali
 3. Sizes, the places of the shared signature and 128 parity bits rule out most of these pairs; the sets of the
    others are compared in full.
 4. Where many sets meet, all are first compared with a few of them, which joins large families of copies in groups.
+   Sets that are still apart are then compared with more of them, as only some members of a family may be alike.
    After that, only sets of different groups are compared, so the work doesn't grow with the square of a family.
 """
 
@@ -34,8 +35,8 @@ CHAIN_WORDS = 2
 BLOCK_BYTES = 16_000_000
 #: Likeness from which two texts count as near.
 NEAR = 0.8
-#: How often all sets of a block are compared with one of them before the groups are.
-PIVOT_TURNS = 2
+#: With how many sets of a block its other groups are compared, turn by turn, before all groups are with each other.
+PIVOTS = (1, 8, 32)
 #: Keeps rounding from ruling out a pair that is exactly at the limit.
 SLACK = 1e-6
 
@@ -142,29 +143,32 @@ def near_groups(docs: DataFrame, least: float = NEAR) -> DataFrame:
     others = sets.select(F.col("set").alias("other"), F.col("signatures").alias("other_signatures"))
 
     def near(pairs: DataFrame, name: str) -> DataFrame:
-        """Those of the candidates whose whole sets are alike."""
-        pairs = pairs.select(F.col("a.set").alias("set"), F.col("b.set").alias("other")).distinct()
+        """The pairs of groups that have alike sets among the candidates; whole sets are compared."""
+        pairs = pairs.select(F.col("a.set").alias("set"), F.col("b.set").alias("other"),
+                             F.col("a.group").alias("group"), F.col("b.group").alias("other_group")).distinct()
         alike = likeness(F.col("signatures"), F.col("other_signatures")) >= least
-        return written(pairs.join(sets, "set").join(others, "other").where(alike).select("set", "other"), name)
-
-    def grouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The groups that the links make, and the blocks with the group of each row."""
-        groups = connected_components(links).select(F.col("node").alias("set"), F.col("root").alias("group"))
-        return groups, blocks.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+        found = pairs.join(sets, "set").join(others, "other").where(alike)
+        return written(found.select(F.least("group", "other_group").alias("set"),
+                                    F.greatest("group", "other_group").alias("group")).distinct(), name)
 
     key = ["part", "signature"]
-    links, rows = None, blocks.withColumn("group", F.col("set"))
-    for turn in range(PIVOT_TURNS):
-        pivots = rows.groupBy(*key).agg(F.min(F.struct(
-            F.xxhash64("set", F.lit(turn)).alias("draw"), "set", "group", "size", "place", "low", "high")).alias("pivot"))
-        same_block = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in key]
+    same_block = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in key]
+    groups, rows = None, blocks.withColumn("group", F.col("set"))
+
+    def joined(links: DataFrame) -> DataFrame:
+        """(set, group) with the groups so far joined by the links; each set brings one link, however many are like it."""
+        links = links if groups is None else links.unionByName(groups)
+        return connected_components(links).select(F.col("node").alias("set"), F.col("root").alias("group"))
+
+    for turn, count in enumerate(PIVOTS):
+        draw = F.xxhash64("set", F.lit(turn))
+        pivots = rows.groupBy(*key, F.pmod(draw, F.lit(count)).alias("lot")).agg(F.min(F.struct(
+            draw.alias("draw"), "set", "group", "size", "place", "low", "high")).alias("pivot"))
         pairs = rows.alias("a").join(pivots.select(*key, "pivot.*").alias("b"), [
             *same_block, F.col("a.group") != F.col("b.group"), _may_be_near(least)])
-        found = near(pairs, f"links_{turn}")
-        links = found if links is None else links.unionByName(found)
-        groups, rows = grouped(links)
+        groups = joined(near(pairs, f"links_{turn}"))
+        rows = written(blocks.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")), f"grouped_{turn}")
     # Two rows of different groups are not both of the block's largest group, so that one meets only the others.
-    rows = written(rows, "grouped")
     sizes = rows.groupBy(*key, "group").agg(F.count(F.lit(1)).alias("n")).groupBy(*key).agg(
         F.max(F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     rows = rows.join(sizes.select(*key, F.col("largest.group").alias("largest")), key)
@@ -172,7 +176,7 @@ def near_groups(docs: DataFrame, least: float = NEAR) -> DataFrame:
     pairs = small.alias("a").join(rows.alias("b"), [
         *same_block, F.col("a.group") != F.col("b.group"), ~(F.col("a.guest") & F.col("b.guest")),
         (F.col("b.group") == F.col("b.largest")) | (F.col("a.set") < F.col("b.set")), _may_be_near(least)])
-    groups, _ = grouped(links.unionByName(near(pairs, "links")))
+    groups = joined(near(pairs, "links"))
     return members.select("doc_id", "set").distinct().join(groups, "set", "left").select(
         "doc_id", "set", F.coalesce("group", "set").alias("group"))
 
