@@ -137,3 +137,15 @@ def test_filtered_requests_are_parsed_once(spark):
     plan = accepted._jdf.queryExecution().optimizedPlan().toString().lower()
     assert plan.replace("_", "").count("parsejson") == 1
     assert [(r["id"], r["card1"]) for r in accepted.collect()] == [(1, 7.0)]
+
+
+def test_gauges_parse_each_request_body_once(spark, sf0001, monkeypatch):
+    calls = []
+
+    def parse(*args):
+        calls.append(args)
+        return parse_requests(*args)
+
+    monkeypatch.setattr(plans, "parse_requests", parse)
+    gauges = {r["gauge"] for r in plans.gauge_updates(spark, sf0001).select("gauge").distinct().collect()}
+    assert {"recall", "missing_rate", "drift_card1"} <= gauges and len(calls) == 1
