@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbeam.functions.columns import ratio_or_zero
-from riskbeam.operators.ordering import running_sums
+from riskbeam.operators.ordering import quantile_bucket, running_sums
 
 
 def with_prediction(scored: DataFrame, score: str = "score", threshold: float = 0.5,
@@ -60,16 +60,23 @@ def _ranked(scored: DataFrame, by, label: str, score: str) -> DataFrame:
 def roc_auc(scored: DataFrame, by=(), label: str = "isFraud", score: str = "score") -> DataFrame:
     """Exact area under the ROC curve per group; tied scores count half. NULL for a one-class group.
 
-    AUC = sum over distinct scores s of pos(s) * (neg_below(s) + neg(s) / 2) / (P * N).
+    AUC = sum over distinct scores s of pos(s) * (neg_below(s) + neg(s) / 2) / (P * N). Scores are cut into ranges that are
+    summed up by themselves; then each range adds the negatives of the ranges below it, so no score is joined to them.
     """
-    counts = score_counts(scored, by, label, score)
-    ranked = running_sums(counts, by, score, ["neg"])
-    below = F.col("cum_neg") - F.col("neg")
-    per_group = ranked.groupBy(*by).agg(
+    ranged = score_counts(scored, by, label, score).withColumn("_range", quantile_bucket(scored, score))
+    inside = Window.partitionBy(*by, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
+    below = F.col("_upto") - F.col("neg")
+    ranges = ranged.withColumn("_upto", F.sum("neg").over(inside)).groupBy(*by, "_range").agg(
         F.sum(F.col("pos") * (below.cast("double") + F.col("neg") / 2.0)).alias("_u"),
         F.sum("pos").alias("_P"),
         F.sum("neg").alias("_N"),
     )
+    lower = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_group = ranges.withColumn("_below", F.coalesce(F.sum("_N").over(lower), F.lit(0))).groupBy(*by).agg(
+        F.sum(F.col("_u") + F.col("_P").cast("double") * F.col("_below")).alias("_u"),
+        F.sum("_P").alias("_P"),
+        F.sum("_N").alias("_N"),
+    )
     return per_group.select(
         *by,
         F.when((F.col("_P") > 0) & (F.col("_N") > 0),

@@ -133,8 +133,8 @@ FROM t WHERE t.rank <= 12
 def permuted_aucs(rows: DataFrame, ens: trees.Ensemble, repeats: int = 2, seed: int = 42) -> DataFrame:
     """(feature, repeat, auc) with each feature's values shuffled across all rows; feature '' is without a shuffle.
 
-    For each repeat the rows are put in a random order once, and every row borrows from its successor there. All
-    features are then scored in one pass, each on its own copy of the rows.
+    For each repeat the rows are put in a random order once, and every row borrows from its successor there. A row is
+    scored for all features at once, so that trees without the borrowed feature are evaluated once.
     """
     folder, names = output_dir(rows.sparkSession, "permutation_importance"), ens.features
     spark = rows.sparkSession
@@ -143,14 +143,15 @@ def permuted_aucs(rows: DataFrame, ens: trees.Ensemble, repeats: int = 2, seed:
         row_index(rows.select(KEY, LABEL, *names, order.alias("_order")), ["_order", KEY], out="_pos", total="_n").write.parquet(
             f"{folder}/rows/repeat={repeat}")
     ordered = spark.read.parquet(f"{folder}/rows")
-    donors = ordered.select("repeat", F.pmod(F.col("_pos") + 1, "_n").alias("_pos"), F.struct(*names).alias("_donor"))
-    copies = ordered.join(donors, ["repeat", "_pos"]).withColumn("feature", F.explode(F.array(*map(F.lit, ["", *names]))))
-    shuffled = copies.select("feature", "repeat", LABEL, *[
-        F.when(F.col("feature") == f, F.col("_donor")[f]).otherwise(F.col(f)).alias(f) for f in names])
-    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(f"_rb_margin_{ens.name}")))
-    trees.with_margins(shuffled, {ens.name: ens}).select("feature", "repeat", LABEL, probability.alias("score")).write.parquet(
-        f"{folder}/scores")
-    return ev.roc_auc(spark.read.parquet(f"{folder}/scores"), by=["feature", "repeat"])
+    donors = ordered.select("repeat", F.pmod(F.col("_pos") + 1, "_n").alias("_pos"), *[F.col(f).alias(f"_donor_{f}") for f in names])
+    variants = {"": ens} | {f: trees.with_feature_from(ens, f, f"_donor_{f}") for f in names}
+    scored = trees.with_margins(ordered.join(donors, ["repeat", "_pos"]), variants).select("repeat", LABEL, *[
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(f"_rb_margin_{f}")))).alias(f"_score_{i}") for i, f in enumerate(variants)])
+    scored.write.parquet(f"{folder}/scores")
+    scores = spark.read.parquet(f"{folder}/scores").select("repeat", LABEL, F.posexplode(
+        F.array(*[f"_score_{i}" for i in range(len(variants))])).alias("_variant", "score"))
+    aucs = ev.roc_auc(scores, by=["_variant", "repeat"])
+    return aucs.select(F.element_at(F.array(*map(F.lit, variants)), F.col("_variant") + 1).alias("feature"), "repeat", "auc")
 
 
 def permutation_importance(spark: SparkSession, base_dir: str, model: str = EXPLAINED_MODEL, repeats: int = 2,

@@ -97,3 +97,17 @@ def test_repeated_run_replaces_its_metrics(spark, tmp_path):
 def test_history_is_stable_when_repeated(spark, sf0001):
     first = plans.evaluation_history(spark, sf0001).collect()
     assert first and sorted(first, key=str) == sorted(plans.evaluation_history(spark, sf0001).collect(), key=str)
+
+
+def test_area_is_summed_over_ranges_without_a_join(spark):
+    rows = [(g, i * 7 % 5 == 0, None if i == 9 else i * 31 % 97 / 97.0) for g in "ab" for i in range(200 if g == "a" else 60)]
+    scored = spark.createDataFrame(rows, "g string, y boolean, score double").withColumn("isFraud", F.col("y").cast("int"))
+    auc = ev.roc_auc(scored, ["g"])
+    assert "Join" not in auc._jdf.queryExecution().optimizedPlan().toString()
+
+    def by_pairs(group):
+        own = [(y, -1.0 if s is None else s) for g, y, s in rows if g == group]
+        pairs = [(p > n) + (p == n) / 2 for y, p in own if y for z, n in own if not z]
+        return sum(pairs) / len(pairs)
+
+    assert {r["g"]: r["auc"] for r in auc.collect()} == pytest.approx({g: by_pairs(g) for g in "ab"})

@@ -115,3 +115,15 @@ def test_shuffling_hurts_only_what_ranks_the_rows(spark):
     for repeat in (0, 1):
         assert got["", repeat] == got["x1", repeat] == 1.0
         assert 0.35 < got["x0", repeat] < 0.7
+
+
+def test_models_that_share_trees_evaluate_them_once(spark):
+    ens = _fixed_tree()
+    ens.trees[1] = {0: trees.Node(0, "x1", 0.5, False, 1, 2, None, 10.0, 1.0),
+                    1: trees.Node(1, None, None, None, None, None, 10.0, 5.0, None),
+                    2: trees.Node(2, None, None, None, None, None, 20.0, 5.0, None)}
+    df = spark.createDataFrame([(0.0, 1.0, 1.0), (1.0, 1.0, None), (float("nan"), None, 1.0)], "x0 double, x1 double, other double")
+    scored = trees.with_margins(df, {"own": ens, "swapped": trees.with_feature_from(ens, "x0", "other")})
+    assert [(r["_rb_margin_own"], r["_rb_margin_swapped"]) for r in scored.collect()] == [(19.0, 22.0), (22.0, 19.0), (19.0, 20.0)]
+    plan = scored._jdf.queryExecution().analyzed().toString()
+    assert plan.count("THEN 10.0") == 1 and plan.count("THEN -1.0") == 2
