@@ -108,7 +108,7 @@ def temporal_halves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fitted_preparation(spark: SparkSession, base_dir: str, job: str = "fit_temporal_preprocessor"):
     """(halves, preparation fitted on the earlier half, saved path)."""
-    halves = temporal_halves(spark, base_dir).cache()
+    halves = temporal_halves(spark, base_dir)  # numbering has written it, so each step reads only its own columns
     train = halves.where("is_training").drop("is_training")
     prep = prepare.Preparation.fit(train, order="row_idx", exclude=(KEY, TIME, "row_idx"))
     path = f"{output_dir(spark, job)}/preparation"

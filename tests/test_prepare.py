@@ -9,6 +9,7 @@ import pytest
 
 from riskbeam.operators import prepare
 from riskbeam.operators.prepare import RatePreparation
+from riskbeam.plans import preparation
 from riskbeam.sources.tables import KEY, LABEL
 
 
@@ -37,3 +38,8 @@ def test_training_rows_get_rates_from_other_folds(spark, tmp_path):
     batch = spark.createDataFrame([(1, "v1", "R"), (2, "new", "?"), (3, None, None)], f"{KEY} long, shop string, side string")
     got = {r[KEY]: tuple(r)[1:] for r in RatePreparation.load(spark, f"{tmp_path}/saved").transform(batch).collect()}
     assert got == {1: (pytest.approx(1 / 3), 1.0, 0.0), 2: (pytest.approx(prior), -1.0, 0.0), 3: (pytest.approx(1 / 3), 0.0, 0.0)}
+
+
+def test_the_table_of_all_columns_is_not_kept_in_memory(spark, sf0001):
+    halves, prep, _ = preparation.fitted_preparation(spark, sf0001)
+    assert not halves.is_cached and prep.columns
