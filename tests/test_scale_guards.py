@@ -6,6 +6,7 @@ import pytest
 
 from riskbeam.operators import ordering, profile
 from riskbeam.plans import evaluation, monitoring, preparation
+from riskbeam.sources import tables
 from riskbeam.sources.tables import distinct_rows
 
 
@@ -68,3 +69,12 @@ def test_replays_are_dropped_without_an_aggregate_for_each_column(spark):
     distinct = distinct_rows(spark.createDataFrame(rows, "TransactionID long, a string, b double"))
     assert "first(" not in _plan(distinct)
     assert sorted(map(tuple, distinct.collect())) == [(1, "a", None), (2, None, 2.0), (3, "c", 3.0)]
+
+
+def test_more_cells_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    rows = [(i % 90, i % 2, float(i % 90)) for i in range(180)]
+    spark.createDataFrame(rows, "TransactionID long, isFraud int, a double").write.parquet(f"{tmp_path}/card_txn.parquet")
+    monkeypatch.setattr(tables, "CELLS_PER_TASK", 27)
+    wide, narrow = tables.transactions(spark, str(tmp_path)), tables.transactions(spark, str(tmp_path), ["isFraud"])
+    assert wide.count() == narrow.count() == 90
+    assert wide.rdd.getNumPartitions() == 20 and narrow.rdd.getNumPartitions() == 14
